@@ -13,9 +13,10 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _round2(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if pd.isna(v) else round(float(v), 2)).astype("float64")
 
