@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def clustered(df: DataFrame, keys: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort by ``keys``: each output file then covers a narrow key range.
+    """Range-partition and sort by ``keys`` so each output file covers a narrow key range.
 
-    Range partitioning samples the keys to choose boundaries, so a hot key value
-    spreads over as few files as its share needs; no file holds all keys.
+    A hash of the whole row is the last range key: a clustering column with
+    few values (a status, a year) would otherwise put each value, however
+    large, into a single partition.  With the hash, a big value spans several
+    consecutive partitions and files stay evenly sized.
     """
     keys = list(keys)
     if not keys:
         return df
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    range_keys = [F.col(k) for k in keys] + [spread]
+    ranged = df.repartitionByRange(partitions, *range_keys) if partitions else df.repartitionByRange(*range_keys)
     return ranged.sortWithinPartitions(*keys)
