@@ -122,8 +122,19 @@ class Pipeline:
 
     @staticmethod
     def _await(queries) -> None:
+        """Wait for every stream to finish its available input; then re-raise the first failure.
+
+        A failed stream does not interrupt the others: they finish and commit,
+        and a restart resumes each one from its own checkpoint.
+        """
+        failure = None
         for q in queries:
-            q.awaitTermination()
+            try:
+                q.awaitTermination()
+            except Exception as exc:  # kept until every stream has stopped
+                failure = failure or exc
+        if failure is not None:
+            raise failure
 
     # Layer 1: cleaned tables ---------------------------------------------
 
