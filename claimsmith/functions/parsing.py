@@ -45,7 +45,8 @@ def parse_iso_date(c: Column | str) -> Column:
     """Date of a valid ``yyyy-MM-dd`` text, ignoring a trailing time; NULL otherwise."""
     c = _as_col(c)
     day = F.regexp_extract(c, ISO_DATE_TEXT, 1)
-    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(day, "yyyy-MM-dd"))
+    # The pattern fixed the shape, so a plain cast only has to reject impossible days (2024-02-30).
+    return F.when(c.rlike(ISO_DATE_TEXT), day.try_cast("date"))
 
 
 def _utc_timestamp(y: Column, mo: Column, d: Column, h: Column, mi: Column, s: Column) -> Column:

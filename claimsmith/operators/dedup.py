@@ -1,21 +1,18 @@
 """Keep one row per key by arrival order.
 
-Both directions are a grouped ``min``/``max`` over a struct whose leading
-fields are the ordering columns, so the winner is decided by the ordering and
-the remaining fields ride along.  Unlike a window, this aggregates partially
-on the map side: however many rows a hot key has, each map task ships at most
-one row for it to the shuffle.
+The winner is ``row_number() = 1`` over the key, ordered by the arrival
+columns.  Spark plans this filter as a partial ``WindowGroupLimit`` before the
+shuffle: each map task keeps only its own best row per key, so however many
+rows a hot key has, each task ships at most one of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsmith.sources.feeds import ARRIVAL
-
 
 def require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with NULL in any of ``columns``."""
@@ -25,20 +22,24 @@ def require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df if cond is None else df.filter(cond)
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[str], agg) -> DataFrame:
-    keys = list(keys)
-    order = list(order)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order + rest]).alias("_w")
-    picked = df.groupBy(*keys).agg(agg(packed).alias("_w"))
-    return picked.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in df.columns if c not in keys])
+def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.filter(F.col("_rank") == 1).drop("_rank")
+
+
+def _keys(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def first_arrival(df: DataFrame, keys: str | Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the earliest by ``order`` (default: file_time, file_name, line_no)."""
+    from claimsmith.sources.feeds import ARRIVAL
 
+    return _pick(df, _keys(keys), [F.col(c).asc() for c in (order or ARRIVAL)])
 
-def first_arrival(df: DataFrame, keys: str | Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """One row per key: the earliest by ``order`` (first arrival wins)."""
-    return _pick(df, [keys] if isinstance(keys, str) else keys, order, F.min)
 
+def last_arrival(df: DataFrame, keys: str | Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the latest by ``order`` (default: file_time, file_name, line_no)."""
+    from claimsmith.sources.feeds import ARRIVAL
 
-def last_arrival(df: DataFrame, keys: str | Sequence[str], order: Sequence[str] = ARRIVAL) -> DataFrame:
-    """One row per key: the latest by ``order`` (last arrival wins)."""
-    return _pick(df, [keys] if isinstance(keys, str) else keys, order, F.max)
+    return _pick(df, _keys(keys), [F.col(c).desc() for c in (order or ARRIVAL)])

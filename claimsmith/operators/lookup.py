@@ -39,14 +39,13 @@ def hot_keys(
     """
     max_keys = int(1 / min_share)
     sample = df.select(key).filter(F.col(key).isNotNull()).sample(fraction=sample_fraction, seed=seed)
-    total = sample.count()
-    if total == 0:
-        return []
+    counts = sample.groupBy(key).count()
+    total = counts.agg(F.sum("count").alias("_sampled"))
     # A key must also be seen a few times: rarer sightings in a small sample are noise.
-    floor = max(min_share * total, 3)
+    floor = F.greatest(F.lit(3.0), F.col("_sampled") * F.lit(min_share))
     top = (
-        sample.groupBy(key).count()
-        .filter(F.col("count") >= F.lit(floor))
+        counts.crossJoin(total)
+        .filter(F.col("count") >= floor)
         .orderBy(F.col("count").desc())
         .limit(max_keys)
         .collect()

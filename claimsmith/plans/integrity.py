@@ -99,15 +99,15 @@ def integrity_counts(claims: DataFrame, policies: DataFrame, customers: DataFram
     c = claims.select("claim_id", "policy_id", F.col("file_time").alias("_claim_time"))
     p = policies.select("policy_id", "customer_id", F.col("file_time").alias("_policy_time"))
     u = customers.select("customer_id", F.lit(True).alias("_has_customer"))
-    linked = lookup(c, p, "policy_id", hot=hot_policies, spread=["claim_id"])
-    linked = lookup(linked, u, "customer_id", hot=hot_customers, spread=["claim_id"])
+    policy_level = lookup(p, u, "customer_id", hot=hot_customers, spread=["policy_id"])
+    linked = lookup(c, policy_level, "policy_id", hot=hot_policies, spread=["claim_id"])
     has_policy = F.col("_policy_time").isNotNull()
     claim_side = linked.agg(
         F.count_if(~has_policy).alias("claims_without_policy"),
         F.count_if(has_policy & F.col("_has_customer").isNull()).alias("claims_without_customer"),
         F.count_if(has_policy & (F.col("_policy_time") > F.col("_claim_time"))).alias("claims_before_policy"),
     )
-    policy_side = lookup(p, u, "customer_id", hot=hot_customers, spread=["policy_id"]).agg(
+    policy_side = policy_level.agg(
         F.count_if(F.col("_has_customer").isNull()).alias("policies_without_customer")
     )
     both = claim_side.crossJoin(policy_side)

@@ -31,7 +31,11 @@ def build_fact(
     hot_policies: Sequence = (),
     hot_customers: Sequence = (),
 ) -> DataFrame:
-    """Join cleaned claims to cleaned policies and customers (both left joins)."""
+    """Join cleaned claims to cleaned policies and the policies' customers (both left joins).
+
+    ``hot_policies`` are policy ids holding many claims; ``hot_customers`` are
+    customer ids holding many policies.
+    """
     c = claims.select(
         "claim_id", "policy_id",
         F.col("claim_amount_clean").alias("claim_amount"),
@@ -49,8 +53,10 @@ def build_fact(
         F.col("city_clean").alias("city"),
         F.col("state_clean").alias("customer_state"),
     )
-    with_policy = lookup(c, p, "policy_id", hot=hot_policies, spread=["claim_id"])
-    enriched = lookup(with_policy, u, "customer_id", hot=hot_customers, spread=["claim_id"])
+    # Policies meet their customers first, at policy grain; the claims are then
+    # joined once, so the claim-sized side is shuffled (or streamed) only once.
+    policy_level = lookup(p, u, "customer_id", hot=hot_customers, spread=["policy_id"])
+    enriched = lookup(c, policy_level, "policy_id", hot=hot_policies, spread=["claim_id"])
     d = F.col("claim_date")
     return enriched.select(
         "claim_id", "policy_id", "customer_id", "claim_amount", "claim_status", "claim_date",
@@ -62,17 +68,9 @@ def build_fact(
     )
 
 
-def fact_hot_keys(raw_claims: DataFrame, policies: DataFrame, raw_policies: DataFrame) -> tuple[list, list]:
-    """Hot policy and customer keys of a fact, found on the raw feeds.
-
-    A customer is hot when it holds a hot policy or many policies.
-    """
-    hot_pol = hot_keys(raw_claims, "policy_id")
-    hot_cus = set(hot_keys(raw_policies, "customer_id"))
-    if hot_pol:
-        rows = policies.filter(F.col("policy_id").isin(hot_pol)).select("customer_id").distinct().collect()
-        hot_cus.update(r["customer_id"] for r in rows if r["customer_id"] is not None)
-    return hot_pol, sorted(hot_cus)
+def fact_hot_keys(raw_claims: DataFrame, raw_policies: DataFrame) -> tuple[list, list]:
+    """Policies holding many claims and customers holding many policies, found on the raw feeds."""
+    return hot_keys(raw_claims, "policy_id"), hot_keys(raw_policies, "customer_id")
 
 
 def fact_from_feeds(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +79,7 @@ def fact_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     claims = silver_table(spark, root, "claims")
     policies = silver_table(spark, root, "policies")
     customers = silver_table(spark, root, "customers")
-    hot_pol, hot_cus = fact_hot_keys(raw_claims, policies, raw_policies)
+    hot_pol, hot_cus = fact_hot_keys(raw_claims, raw_policies)
     return build_fact(claims, policies, customers, hot_policies=hot_pol, hot_customers=hot_cus)
 
 

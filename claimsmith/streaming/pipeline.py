@@ -196,9 +196,7 @@ class Pipeline:
             policies = self.wh.read("silver_policies", self.silver_schema("policies"))
             customers = self.wh.read("silver_customers", self.silver_schema("customers"))
             hot_pol = hot_keys(batch, "policy_id")
-            hot_cus = [r["customer_id"] for r in
-                       policies.filter(F.col("policy_id").isin(hot_pol)).select("customer_id").distinct().collect()
-                       ] if hot_pol else []
+            hot_cus = hot_keys(policies, "customer_id")
             fact = build_fact(batch, policies, customers, hot_policies=hot_pol, hot_customers=hot_cus)
             self.wh.write_batch("fact_claims", batch_id, clustered(fact, FACT_CLUSTER))
         return handle
