@@ -23,6 +23,31 @@ FACT_COLUMNS = (
 )
 
 
+def claim_columns(claims: DataFrame) -> DataFrame:
+    """The fact's claim-side columns, taken straight from cleaned claims.
+
+    The fact keeps every cleaned claim exactly once (both joins are left joins
+    on a unique lookup key), so a report that reads only these columns can skip
+    the joins without changing a single row.
+    """
+    d = F.col("claim_date_clean")
+    return claims.select(
+        "claim_id", "policy_id",
+        F.col("claim_amount_clean").alias("claim_amount"),
+        "claim_status",
+        d.alias("claim_date"),
+        F.year(d).alias("claim_year"),
+        F.month(d).alias("claim_month"),
+        F.quarter(d).alias("claim_quarter"),
+        F.dayofweek(d).alias("claim_dayofweek"),
+    )
+
+
+def claims_only(spark: SparkSession, root: str) -> DataFrame:
+    """Claim-side fact columns for reports that need no policy or customer attribute."""
+    return claim_columns(silver_table(spark, root, "claims"))
+
+
 def build_fact(
     claims: DataFrame,
     policies: DataFrame,

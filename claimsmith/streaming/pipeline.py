@@ -39,6 +39,9 @@ from claimsmith.streaming.store import BATCH, Warehouse
 
 # Below this many keys a micro-batch's keys are broadcast to probe the stored keys.
 BROADCAST_KEYS = 2_000_000
+# Files per micro-batch: a first load over a large backlog runs as many bounded
+# micro-batches (each committed on its own) instead of one batch over everything.
+DEFAULT_FILES_PER_TRIGGER = 1000
 
 DIMENSIONS = {"dim_customer": "customers", "dim_policy": "policies", "dim_vehicle": "vehicles"}
 FACT_CLUSTER = ["claim_status", "claim_year"]
@@ -72,7 +75,7 @@ def _with_batch(schema: StructType) -> StructType:
 
 class Pipeline:
     def __init__(self, spark: SparkSession, sources: dict[str, FeedSource], root: str,
-                 *, max_files_per_trigger: int | None = None):
+                 *, max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER):
         self.spark = spark
         self.sources = sources
         self.wh = Warehouse(spark, root)
