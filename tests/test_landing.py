@@ -113,3 +113,14 @@ def test_ingest_summary_law(spark, landing):
     assert set(summary) == set(FEEDS)
     for feed, r in summary.items():
         assert r.rows + r.bad_lines == data_lines.get(feed, 0)
+
+
+def test_stored_schema_equals_one_pass_inference(spark, landing, tmp_path):
+    from claimsmith.streaming.ingest import LandingIngest
+
+    root, _ = landing
+    job = LandingIngest(spark, root, str(tmp_path / "wh"))
+    job.run()
+    stored = sorted(tuple(r) for r in job.schema().collect())
+    one_pass = sorted(tuple(r) for r in ingest.infer_feed_schema(spark, root).collect())
+    assert stored == one_pass
