@@ -31,10 +31,10 @@ from claimsmith.operators.lookup import hot_keys
 from claimsmith.operators.quality import rule_counts
 from claimsmith.plans import kpis, masked
 from claimsmith.plans.cleaning import conform, rules, winning_rows
-from claimsmith.plans.history import CUSTOMER_TRACKED
+from claimsmith.plans.history import CUSTOMER_TRACKED, changes
 from claimsmith.plans.model import FACT_COLUMNS, build_fact
 from claimsmith.sources.feeds import FEEDS
-from claimsmith.streaming.history import HistoryTable
+from claimsmith.streaming.history import HistoryTable, LatestTable
 from claimsmith.streaming.store import BATCH, Warehouse
 
 # Below this many keys a micro-batch's keys are broadcast to probe the stored keys.
@@ -215,6 +215,23 @@ class Pipeline:
             history.apply(batch, batch_id)
         return handle
 
+    def policy_snapshot(self) -> LatestTable:
+        """Every policy with its latest sent values, upserted from each micro-batch of raw policy rows."""
+        return LatestTable(self.wh, "current_policy_snapshot", ["policy_id"],
+                           ["customer_id", "premium_amount_clean", "status", "last_updated_clean",
+                            "file_time", "file_name", "line_no"],
+                           ["file_time", "file_name", "line_no"])
+
+    def _snapshot_batch(self):
+        snapshot = self.policy_snapshot()
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            snapshot.apply(changes(batch, "policies"), batch_id)
+        return handle
+
+    def run_snapshots(self) -> None:
+        self._await([self._start(self._raw_stream("policies"), "current_policy_snapshot", self._snapshot_batch())])
+
     def run_gold_streams(self) -> None:
         queries = []
         for dim, feed in DIMENSIONS.items():

@@ -141,3 +141,23 @@ def test_running_aggregate_counts_each_row_once(spark, stage, root):
     running.run_settlement_rate(p.wh, schema)
     got = {r.metric: r.value for r in running.latest(p.wh, "streaming_settlement_rate").collect()}
     assert got == {"Total Claims": 7.0, "Settled Claims": 2.0, "Settlement Rate %": 28.57}
+
+
+def test_policy_snapshot_upserts_latest_arrival(spark, stage, root, data_dir):
+    import os
+
+    from claimsmith.plans import history
+
+    src = os.path.join(data_dir, "odd")
+    feed = spark.read.parquet(f"{src}/policy_feed.parquet")
+    cut = dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc)
+    _land(spark, stage, "policies", feed.filter(F.col("file_time") < cut), "run-1")
+    p = Pipeline(spark, _sources(stage), root)
+    p.run_snapshots()
+    _land(spark, stage, "policies", feed.filter(F.col("file_time") >= cut), "run-2")
+    p.run_snapshots()
+    p.run_snapshots()
+    cols = ["policy_id", "customer_id", "premium_amount_clean", "status", "last_updated_clean", "file_time"]
+    got = sorted(map(repr, p.policy_snapshot().read().select(*cols).collect()))
+    want = sorted(map(repr, history.current_policy_snapshot(spark, src).select(*cols).collect()))
+    assert got == want
