@@ -17,7 +17,9 @@ from claimsmith.streaming.store import BATCH, new_run_root
 
 FIRST_LOAD = (
     "silver_claims", "silver_customers", "silver_fnol", "silver_payments", "silver_policies", "silver_vehicles",
-    *DIMENSIONS, "fact_claims", *VIEWS[:-1], "gold_customer_history_scd2", "gold_customer_masked",
+    *DIMENSIONS, "fact_claims",
+    *[v for v in VIEWS if v != "gold_customer_masked"],
+    "gold_customer_history_scd2", "gold_customer_masked",
 )
 
 
