@@ -48,25 +48,11 @@ def claims_only(spark: SparkSession, root: str) -> DataFrame:
     return claim_columns(silver_table(spark, root, "claims"))
 
 
-def build_fact(
-    claims: DataFrame,
-    policies: DataFrame,
-    customers: DataFrame,
-    *,
-    hot_policies: Sequence = (),
-    hot_customers: Sequence = (),
-) -> DataFrame:
-    """Join cleaned claims to cleaned policies and the policies' customers (both left joins).
+def policy_lookup(policies: DataFrame, customers: DataFrame, *, hot_customers: Sequence = ()) -> DataFrame:
+    """Cleaned policies with their customer's attributes: the policy-level side of the fact join.
 
-    ``hot_policies`` are policy ids holding many claims; ``hot_customers`` are
-    customer ids holding many policies.
+    ``hot_customers`` are customer ids holding many policies (a fleet operator).
     """
-    c = claims.select(
-        "claim_id", "policy_id",
-        F.col("claim_amount_clean").alias("claim_amount"),
-        "claim_status",
-        F.col("claim_date_clean").alias("claim_date"),
-    )
     p = policies.select(
         "policy_id", "customer_id",
         F.col("premium_amount_clean").alias("premium_amount"),
@@ -78,9 +64,20 @@ def build_fact(
         F.col("city_clean").alias("city"),
         F.col("state_clean").alias("customer_state"),
     )
-    # Policies meet their customers first, at policy grain; the claims are then
-    # joined once, so the claim-sized side is shuffled (or streamed) only once.
-    policy_level = lookup(p, u, "customer_id", hot=hot_customers, spread=["policy_id"])
+    return lookup(p, u, "customer_id", hot=hot_customers, spread=["policy_id"])
+
+
+def attach_policies(claims: DataFrame, policy_level: DataFrame, *, hot_policies: Sequence = ()) -> DataFrame:
+    """The fact: cleaned claims left-joined once to the policy-level lookup.
+
+    ``hot_policies`` are policy ids holding many claims (a fleet policy).
+    """
+    c = claims.select(
+        "claim_id", "policy_id",
+        F.col("claim_amount_clean").alias("claim_amount"),
+        "claim_status",
+        F.col("claim_date_clean").alias("claim_date"),
+    )
     enriched = lookup(c, policy_level, "policy_id", hot=hot_policies, spread=["claim_id"])
     d = F.col("claim_date")
     return enriched.select(
@@ -93,6 +90,23 @@ def build_fact(
     )
 
 
+def build_fact(
+    claims: DataFrame,
+    policies: DataFrame,
+    customers: DataFrame,
+    *,
+    hot_policies: Sequence = (),
+    hot_customers: Sequence = (),
+) -> DataFrame:
+    """Join cleaned claims to cleaned policies and the policies' customers (both left joins).
+
+    Policies meet their customers first, at policy grain; the claims are then
+    joined once, so the claim-sized side is shuffled (or streamed) only once.
+    """
+    policy_level = policy_lookup(policies, customers, hot_customers=hot_customers)
+    return attach_policies(claims, policy_level, hot_policies=hot_policies)
+
+
 def fact_hot_keys(raw_claims: DataFrame, raw_policies: DataFrame) -> tuple[list, list]:
     """Policies holding many claims and customers holding many policies, found on the raw feeds."""
     return hot_keys(raw_claims, "policy_id"), hot_keys(raw_policies, "customer_id")

@@ -19,6 +19,7 @@ retry, which makes the ``foreachBatch`` sinks exactly-once.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -32,7 +33,7 @@ from claimsmith.operators.quality import rule_counts
 from claimsmith.plans import kpis, masked
 from claimsmith.plans.cleaning import conform, rules, winning_rows
 from claimsmith.plans.history import CUSTOMER_TRACKED, changes
-from claimsmith.plans.model import FACT_COLUMNS, build_fact
+from claimsmith.plans.model import FACT_COLUMNS, attach_policies, policy_lookup
 from claimsmith.sources.feeds import FEEDS
 from claimsmith.streaming.history import HistoryTable, LatestTable
 from claimsmith.streaming.store import BATCH, Warehouse
@@ -194,13 +195,27 @@ class Pipeline:
             self.wh.write_batch(name, batch_id, clustered(batch, [key]))
         return handle
 
+    def _policy_lookup_now(self) -> DataFrame:
+        """The policy-level lookup as the cleaned tables stand now, written once for this run.
+
+        The cleaned layer has finished before the fact stream starts, so every
+        micro-batch of this run sees the same lookups; writing them once spares
+        each micro-batch the policy-customer join and cuts the lineage.
+        """
+        policies = self.wh.read("silver_policies", self.silver_schema("policies"))
+        customers = self.wh.read("silver_customers", self.silver_schema("customers"))
+        snapshot = policy_lookup(policies, customers, hot_customers=hot_keys(policies, "customer_id"))
+        name = f"fact_lookup/run={uuid.uuid4().hex[:12]}"
+        self.wh.replace(name, snapshot)
+        return self.wh.read(name)
+
     def _fact_batch(self):
+        state: dict[str, DataFrame] = {}
+
         def handle(batch: DataFrame, batch_id: int) -> None:
-            policies = self.wh.read("silver_policies", self.silver_schema("policies"))
-            customers = self.wh.read("silver_customers", self.silver_schema("customers"))
-            hot_pol = hot_keys(batch, "policy_id")
-            hot_cus = hot_keys(policies, "customer_id")
-            fact = build_fact(batch, policies, customers, hot_policies=hot_pol, hot_customers=hot_cus)
+            if "lookup" not in state:
+                state["lookup"] = self._policy_lookup_now()
+            fact = attach_policies(batch, state["lookup"], hot_policies=hot_keys(batch, "policy_id"))
             self.wh.write_batch("fact_claims", batch_id, clustered(fact, FACT_CLUSTER))
         return handle
 
