@@ -132,6 +132,7 @@ def test_masked_customers(silver):
 
 
 def test_masked_for_user(spark, silver):
+    # Made-up user and group rows, with the misspelt group names a real table may hold.
     members = spark.createDataFrame(
         [("ana", "account_users"), ("ana", "account_users"), ("ben", "Account_Users"), ("cy", " account_users")],
         "user_name string, group_name string")
