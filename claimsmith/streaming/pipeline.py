@@ -40,9 +40,12 @@ from claimsmith.streaming.store import BATCH, Warehouse
 
 # Below this many keys a micro-batch's keys are broadcast to probe the stored keys.
 BROADCAST_KEYS = 2_000_000
-# Files per micro-batch: a first load over a large backlog runs as many bounded
-# micro-batches (each committed on its own) instead of one batch over everything.
-DEFAULT_FILES_PER_TRIGGER = 1000
+# Files per micro-batch.  By default a run takes everything that landed since the
+# previous run as one micro-batch: each cleaned-table micro-batch probes the keys
+# stored by earlier ones, so one batch per run means one pass over the stored keys
+# per run (the cost of a merge), where many small batches over a large backlog would
+# repeat that pass per batch.  Spark runs a large micro-batch as an ordinary batch job.
+DEFAULT_FILES_PER_TRIGGER: int | None = None
 
 DIMENSIONS = {"dim_customer": "customers", "dim_policy": "policies", "dim_vehicle": "vehicles"}
 FACT_CLUSTER = ["claim_status", "claim_year"]
