@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_MIN_SHARE = 0.01
@@ -53,6 +53,36 @@ def hot_keys(
     return [r[key] for r in top]
 
 
+def hot_keys_of(
+    columns: Sequence[tuple[DataFrame, str]],
+    *,
+    min_share: float = DEFAULT_MIN_SHARE,
+    sample_fraction: float = 0.02,
+    seed: int = 17,
+) -> list[list]:
+    """:func:`hot_keys` for several (DataFrame, key) pairs in a single Spark job.
+
+    Keys are compared as text across the pairs and returned as text; Spark casts
+    them back when they are used with ``isin`` on the key column.
+    """
+    samples = None
+    for i, (df, key) in enumerate(columns):
+        part = (df.select(F.lit(i).alias("_side"), F.col(key).cast("string").alias("_key"))
+                .filter(F.col("_key").isNotNull()).sample(fraction=sample_fraction, seed=seed))
+        samples = part if samples is None else samples.unionByName(part)
+    counts = samples.groupBy("_side", "_key").count()
+    totals = counts.groupBy("_side").agg(F.sum("count").alias("_sampled"))
+    floor = F.greatest(F.lit(3.0), F.col("_sampled") * F.lit(min_share))
+    ranked = counts.join(totals, "_side").filter(F.col("count") >= floor)
+    top = ranked.withColumn("_rank", F.row_number().over(
+        Window.partitionBy("_side").orderBy(F.col("count").desc())))
+    rows = top.filter(F.col("_rank") <= int(1 / min_share)).select("_side", "_key").collect()
+    out: list[list] = [[] for _ in columns]
+    for r in rows:
+        out[r["_side"]].append(r["_key"])
+    return out
+
+
 def lookup(
     left: DataFrame,
     right: DataFrame,

@@ -44,9 +44,9 @@ def rule_report(df: DataFrame, table_name: str, rules: Mapping[str, Column]) ->
 def rule_failures(df: DataFrame, table_name: str, rules: Mapping[str, Column], key: str) -> DataFrame:
     """One row of (table_name, rule, record_key) per row and rule it fails."""
     names = F.array(*[F.when(_fails(pred), F.lit(name)) for name, pred in rules.items()])
-    failed = F.filter(names, lambda n: n.isNotNull())
-    return df.select(
+    per_rule = df.select(
         F.lit(table_name).alias("table_name"),
-        F.explode(failed).alias("rule"),
+        F.explode(names).alias("rule"),
         F.col(key).alias("record_key"),
     )
+    return per_rule.filter(F.col("rule").isNotNull())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.operators.lookup import hot_keys, lookup
+from claimsmith.operators.lookup import hot_keys, hot_keys_of, lookup
 from claimsmith.plans.cleaning import clean
 from claimsmith.sources.feeds import ARRIVAL, FEEDS, Feed, read_feed
 
@@ -119,6 +119,5 @@ def integrity_counts(claims: DataFrame, policies: DataFrame, customers: DataFram
 def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts of broken and late links between cleaned claims, policies and customers."""
     raw_claims, raw_policies, claims, policies, customers = _linked(spark, root)
-    hot_pol = hot_keys(raw_claims, "policy_id")
-    hot_cus = hot_keys(raw_policies, "customer_id")
+    hot_pol, hot_cus = hot_keys_of([(raw_claims, "policy_id"), (raw_policies, "customer_id")])
     return integrity_counts(claims, policies, customers, hot_pol, hot_cus)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.operators.lookup import hot_keys, lookup
+from claimsmith.operators.lookup import hot_keys_of, lookup
 from claimsmith.plans.cleaning import silver_table
 from claimsmith.sources.feeds import read_feed
 
@@ -108,8 +108,9 @@ def build_fact(
 
 
 def fact_hot_keys(raw_claims: DataFrame, raw_policies: DataFrame) -> tuple[list, list]:
-    """Policies holding many claims and customers holding many policies, found on the raw feeds."""
-    return hot_keys(raw_claims, "policy_id"), hot_keys(raw_policies, "customer_id")
+    """Policies holding many claims and customers holding many policies, found on the raw feeds in one job."""
+    hot_pol, hot_cus = hot_keys_of([(raw_claims, "policy_id"), (raw_policies, "customer_id")])
+    return hot_pol, hot_cus
 
 
 def fact_from_feeds(spark: SparkSession, root: str) -> DataFrame:

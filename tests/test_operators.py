@@ -4,7 +4,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from claimsmith.operators.dedup import first_arrival, last_arrival
-from claimsmith.operators.lookup import hot_keys, lookup
+from claimsmith.operators.lookup import hot_keys, hot_keys_of, lookup
 from claimsmith.operators.scd2 import as_of, scd2
 from claimsmith.plans import kpis
 
@@ -28,10 +28,14 @@ def test_salted_lookup_equals_plain_join(spark):
     right = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
     hot = hot_keys(left, "k", sample_fraction=0.5)
     assert 7 in hot
+    as_text, from_right = hot_keys_of([(left, "k"), (right, "k")], sample_fraction=0.5)
+    assert "7" in as_text and from_right == []
     for how in ("left", "left_anti", "left_semi", "inner"):
         plain = sorted(map(repr, left.join(right, "k", how).collect()))
         salted = sorted(map(repr, lookup(left, right, "k", how=how, hot=hot, spread=["row"], buckets=8).collect()))
         assert plain == salted, how
+        salted_text = sorted(map(repr, lookup(left, right, "k", how=how, hot=as_text, spread=["row"], buckets=8).collect()))
+        assert plain == salted_text, how
 
 
 def _history(spark, changes):
