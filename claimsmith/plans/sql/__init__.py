@@ -16,7 +16,11 @@ def names() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
+def with_views(body: str) -> str:
+    """A query ``body`` preceded by the cleaned-table CTEs it may select from."""
     views = (_HERE / "_silver_views.sql").read_text()
-    body = (_HERE / f"{name}.sql").read_text()
     return f"WITH\n{views}\n{body}"
+
+
+def reference_sql(name: str) -> str:
+    return with_views((_HERE / f"{name}.sql").read_text())
