@@ -20,6 +20,7 @@ retry, which makes the ``foreachBatch`` sinks exactly-once.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -47,6 +48,9 @@ BROADCAST_KEYS = 2_000_000
 # repeat that pass per batch.  Spark runs a large micro-batch as an ordinary batch job.
 DEFAULT_FILES_PER_TRIGGER: int | None = None
 
+# Views refreshed side by side.
+VIEW_THREADS = 4
+
 DIMENSIONS = {"dim_customer": "customers", "dim_policy": "policies", "dim_vehicle": "vehicles"}
 FACT_CLUSTER = ["claim_status", "claim_year"]
 VIEWS = (
@@ -283,8 +287,12 @@ class Pipeline:
             "high_risk_customers_kpi_mv": (kpis.high_risk_customers(fact), ["customer_id"]),
             "gold_customer_masked": (masked.masked_customers(dim_customer), ["customer_id"]),
         }
-        for name, (df, keys) in views.items():
-            self.wh.replace(name, clustered(df, keys))
+        # The views are independent of each other: submit their jobs from a few
+        # threads so small KPI jobs run side by side instead of one after another.
+        with ThreadPoolExecutor(max_workers=VIEW_THREADS) as pool:
+            done = [pool.submit(self.wh.replace, name, clustered(df, keys)) for name, (df, keys) in views.items()]
+            for future in done:
+                future.result()
 
     # Whole job -------------------------------------------------------------
 
