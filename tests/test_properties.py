@@ -1,7 +1,5 @@
 """Laws of the type-2 history on generated change logs."""
 
-import datetime as dt
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
