@@ -26,6 +26,8 @@ from claimsmith.llm.storage import stored
 #: Counters of the frequency sketch.  They order n-grams; no result depends on them.
 COUNTERS = 1 << 21
 _BLOCKS = 64
+#: The part of a hash that tells n-grams apart in prefixes and fingerprints; their frequency class stands above it.
+_IDENTITY = np.uint64((1 << 48) - 1)
 _BITS = 8
 
 
@@ -47,14 +49,14 @@ def frequency_classes(documents: DataFrame, n: int) -> np.ndarray:
                 total += np.bincount(_counter(words.shingles(chunk, n)[0]), minlength=COUNTERS)
         for block, part in enumerate(np.split(total, _BLOCKS)):
             if part.any():
-                yield pa.record_batch({"block": pa.array([block]), "counts": pa.array([part.tobytes()])})
+                yield pa.record_batch({"block": pa.array([block]), "counts": pa.array([part.astype(np.uint32).tobytes()])})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                part = np.frombuffer(counts.as_buffer(), np.int64)
-                sums[block] = sums[block] + part if block in sums else part.copy()
+                part = np.frombuffer(counts.as_buffer(), np.uint32)
+                sums[block] = sums[block] + part if block in sums else part.astype(np.int64)
         for block, part in sums.items():
             yield pa.record_batch({"block": pa.array([block]), "counts": pa.array([part.tobytes()])})
 
@@ -76,13 +78,13 @@ def _signatures(documents: DataFrame, n: int, percent: int) -> DataFrame:
         for batch in batches:
             for chunk in words.chunks(batch.column(1)):
                 hashes, bounds = words.shingles(chunk, n)
-                keys = order[_counter(hashes)].astype(np.uint64) << np.uint64(48) | hashes & np.uint64((1 << 48) - 1)
+                keys = order[_counter(hashes)].astype(np.uint64) << np.uint64(48) | hashes & _IDENTITY
                 sizes, prints, prefixes, bits = [], [], [], []
                 for start, end in zip(bounds[:-1], bounds[1:], strict=True):
                     ordered = np.sort(keys[start:end])
                     fresh = ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])] if len(ordered) else ordered
                     size = len(fresh)
-                    scrambled = words.mix(fresh)
+                    scrambled = words.mix(fresh & _IDENTITY)
                     parity = np.bincount((scrambled >> np.uint64(55)).astype(np.int64), minlength=64 * _BITS) & 1
                     sizes.append(size)
                     prints.append(int(scrambled.sum().view(np.int64)) if size else 0)
@@ -99,22 +101,31 @@ def _signatures(documents: DataFrame, n: int, percent: int) -> DataFrame:
     return documents.select("id", "text").mapInArrow(sign, schema)
 
 
-def _sets(documents: DataFrame, ids: DataFrame, n: int) -> DataFrame:
-    """The full n-gram sets of the texts that take part in a candidate pair."""
+def _sets(documents: DataFrame, signed: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
+    """The full n-gram sets of the texts in the pairs: ``(node, grams)``.
+
+    A node's text is that of its smallest id.  Where rows repeat an id, each has the node
+    of its own text, so a row that belongs to no pair is never matched.
+    """
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in words.chunks(batch.column(1)):
-                hashes, bounds = words.distinct(*words.shingles(chunk, n))
+            for chunk in words.chunks(batch.column(0)):
+                hashes, bounds = words.shingles(chunk, n)
+                hashes, bounds = words.distinct(hashes & _IDENTITY, bounds)
+                total = np.zeros(len(hashes) + 1, np.uint64)
+                np.cumsum(words.mix(hashes), out=total[1:])
                 grams = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(hashes.view(np.int64)))
-                yield pa.record_batch({"node": batch.column(0).slice(chunk.first, chunk.texts), "grams": grams})
+                yield pa.record_batch({"node": pa.array((total[bounds[1:]] - total[bounds[:-1]]).view(np.int64)), "grams": grams})
 
-    texts = documents.join(ids, "id").select("node", "text")
-    return texts.mapInArrow(expand, "node long, grams array<long>")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ids = stored(signed.select("node", "id").join(members, "node").groupBy("node").agg(F.min("id").alias("id")).select("id").distinct())
+    return documents.join(ids, "id", "left_semi").select("text").mapInArrow(expand, "node long, grams array<long>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, documents: DataFrame, signed: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough, in whole numbers."""
+    sets = _sets(documents, signed, pairs, n)
     a = sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
     b = sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
     both = pairs.join(a, "a").join(b, "b").select(
@@ -140,12 +151,13 @@ def similarity_classes(documents: DataFrame, text: str = "text", doc_id: str = "
     signed = stored(_signatures(rows, n, percent))
     bits = [f"bits{k}" for k in range(_BITS)]
     filled = signed.where("size > 0")
-    nodes = stored(filled.groupBy("node").agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("copies")))
-    # Only one row of each set publishes its prefix; equal rows of a repeated id are folded by the aggregate below.
-    published = filled.select("id", "node", "size", "prefix").join(nodes.select("id", "node"), ["id", "node"], "left_semi")
-    postings = published.select("node", "size", F.posexplode("prefix").alias("place", "gram"))
-    lists = postings.groupBy("gram").agg(F.min(F.struct("place", "node", "size")).alias("centre"), F.count("*").alias("texts")).where("texts > 1")
-    shared = stored(postings.join(lists.select("gram", "centre"), "gram"))
+    nodes = filled.groupBy("node").agg(F.min("id").alias("id"))
+    postings = filled.select("node", "size", F.posexplode("prefix").alias("place", "gram"))
+    repeated = postings.groupBy("gram").count().where("count > 1").select("gram")
+    # Copies of one set publish the same prefix; only n-grams of different sets are of use.
+    shared = stored(postings.join(repeated, "gram").distinct())
+    lists = shared.groupBy("gram").agg(F.min(F.struct("place", "node", "size")).alias("centre"), F.count("*").alias("sets")).where("sets > 1").select("gram", "centre")
+    shared = stored(shared.join(lists, "gram"))
 
     def possible(a: str, b: str, places: tuple[str, str]) -> F.Column:
         """Length and positional filter: what is left after the first common n-gram bounds the overlap."""
@@ -156,9 +168,7 @@ def similarity_classes(documents: DataFrame, text: str = "text", doc_id: str = "
         shared.where("node != centre.node")
         .where(possible("size", "centre.size", ("place", "centre.place")))
         .select(F.least("node", "centre.node").alias("a"), F.greatest("node", "centre.node").alias("b")).distinct())
-    taking_part = shared.select("node").distinct().join(nodes, "node").select("id", "node")
-    sets = stored(_sets(rows, taking_part, n).dropDuplicates(["node"]))
-    first = stored(components(_verified(pairs, sets, percent)))
+    first = stored(components(_verified(pairs, rows, signed, n, percent)))
 
     def labelled(frame: DataFrame) -> DataFrame:
         return frame.join(first, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -175,7 +185,7 @@ def similarity_classes(documents: DataFrame, text: str = "text", doc_id: str = "
     # Suffix filter: n-grams in only one of the sets are at least as many as differing parity bits.
     near = (100 + percent) * (total - differing) >= 2 * percent * total
     rest = a.join(b, [a["gram"] == b["gram"], F.col("a_component") < F.col("b_component"), possible("a_size", "b_size", ("a_place", "b_place")), near])
-    late = _verified(rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), sets, percent)
+    late = _verified(stored(rest.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()), rows, signed, n, percent)
     bridges = late.join(first.select(F.col("node").alias("a"), F.col("component").alias("left")), "a", "left").join(
         first.select(F.col("node").alias("b"), F.col("component").alias("right")), "b", "left"
     ).select(F.coalesce("left", "a").alias("a"), F.coalesce("right", "b").alias("b"))
