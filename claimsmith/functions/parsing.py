@@ -65,7 +65,8 @@ def parse_iso_timestamp(c: Column | str) -> Column:
         part(1), part(2), part(3),
         F.coalesce(part(4), zero), F.coalesce(part(5), zero), F.coalesce(part(6), zero),
     )
-    return F.when(c.rlike(ISO_TIMESTAMP_TEXT), ts)
+    # A 60th second would otherwise roll over into the next minute.
+    return F.when(c.rlike(ISO_TIMESTAMP_TEXT) & (F.coalesce(part(6), zero) < 60), ts)
 
 
 def parse_day_first_minute(c: Column | str) -> Column:
