@@ -71,6 +71,11 @@ class FeedSource:
     path: str
     glob: str | None = None
 
+    @property
+    def files(self) -> str:
+        """What to read: a glob in the path matches tables stored as one file and as a folder of files."""
+        return f"{self.path}/{self.glob}" if self.glob else self.path
+
 
 def feed_sources(root: str) -> dict[str, FeedSource]:
     """Feeds stored side by side in one folder as ``<table>*.parquet`` files."""
@@ -95,11 +100,9 @@ class Pipeline:
     def raw_schema(self, feed: str) -> StructType:
         src = self.sources[feed]
         reader = self.spark.read
-        if src.glob:
-            reader = reader.option("pathGlobFilter", src.glob)
-        else:
+        if not src.glob:
             reader = reader.option("recursiveFileLookup", "true")
-        return reader.parquet(src.path).schema
+        return reader.parquet(src.files).schema
 
     def silver_schema(self, feed: str) -> StructType:
         key = f"silver_{feed}"
@@ -113,10 +116,11 @@ class Pipeline:
     def _raw_stream(self, feed: str) -> DataFrame:
         src = self.sources[feed]
         reader = self.spark.readStream.schema(self.raw_schema(feed))
-        reader = reader.option("pathGlobFilter", src.glob) if src.glob else reader.option("recursiveFileLookup", "true")
+        if not src.glob:
+            reader = reader.option("recursiveFileLookup", "true")
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(src.path)
+        return reader.parquet(src.files)
 
     def _table_stream(self, name: str, schema: StructType) -> DataFrame:
         reader = self.spark.readStream.schema(_with_batch(schema))
