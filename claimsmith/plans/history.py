@@ -83,18 +83,6 @@ def latest_policies(policy_changes: DataFrame) -> DataFrame:
                          "last_updated_clean", "file_time")
 
 
-def merge_latest(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    """Upsert ``increment`` into ``stored`` by policy_id, the later arrival winning.
-
-    ``stored`` rows carry their file_time; increment rows also need file_name and
-    line_no to break ties inside the increment.
-    """
-    new = latest_policies(increment)
-    both = stored.withColumn("_src", F.lit(0)).unionByName(new.withColumn("_src", F.lit(1)))
-    order = ["file_time", "_src"]
-    return last_arrival(both, "policy_id", order).drop("_src")
-
-
 def current_policy_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Every policy with its latest sent values (last arrival wins)."""
     return latest_policies(changes(read_feed(spark, root, "policies"), "policies"))

@@ -5,8 +5,9 @@ The rows of every bucket the batch touches are then recomputed from the log
 and written over those buckets only; buckets the batch does not touch are left
 as they are.  Because the result is recomputed from the log, a change that
 arrives late (with an older sequence value than rows already stored) lands in
-the right place, and re-applying a batch rewrites its own log folder and
-recomputes the same buckets, so a retry is idempotent.  The job reads the log
+the right place.  Re-applying any batch rewrites its own log folder and
+recomputes the same buckets from every logged batch, so batches can be applied
+in any order and again at any time with the same result.  The job reads the log
 and writes the table, never the other way round.
 
 ``HistoryTable`` keeps type-2 versions; ``LatestTable`` keeps the last arrival
@@ -54,7 +55,7 @@ class KeyedLogTable:
         if not touched:
             return
         log = self.wh.spark.read.parquet(self.wh.path(self.log_name))
-        relevant = log.filter(F.col(BUCKET).isin(touched) & (F.col(BATCH) <= batch_id)).drop(BATCH)
+        relevant = log.filter(F.col(BUCKET).isin(touched)).drop(BATCH)
         (self.compute(relevant).withColumn(BUCKET, self._bucket())
          .sortWithinPartitions(*self.keys, *self.sort_by)
          .write.mode("overwrite")

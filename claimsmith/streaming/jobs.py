@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from claimsmith.plans.model import FACT_COLUMNS
 from claimsmith.streaming import running
 from claimsmith.streaming.pipeline import APPENDED, DIMENSIONS, VIEWS, Pipeline, feed_sources
 from claimsmith.streaming.store import BATCH, new_run_root
@@ -89,4 +88,4 @@ def streaming_settlement_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_fact(p: Pipeline) -> DataFrame:
-    return p.wh.read("fact_claims").select(*FACT_COLUMNS)
+    return p.fact()

@@ -34,13 +34,12 @@ from claimsmith.operators.quality import rule_counts
 from claimsmith.plans import kpis, masked
 from claimsmith.plans.cleaning import conform, rules, winning_rows
 from claimsmith.plans.history import CUSTOMER_TRACKED, changes
-from claimsmith.plans.model import FACT_COLUMNS, attach_policies, policy_lookup
+from claimsmith.plans.model import attach_policies, policy_lookup
 from claimsmith.sources.feeds import FEEDS
 from claimsmith.streaming.history import HistoryTable, LatestTable
+from claimsmith.streaming.repair import current_fact
 from claimsmith.streaming.store import BATCH, Warehouse
 
-# Below this many keys a micro-batch's keys are broadcast to probe the stored keys.
-BROADCAST_KEYS = 2_000_000
 # Files per micro-batch.  By default a run takes everything that landed since the
 # previous run as one micro-batch: each cleaned-table micro-batch probes the keys
 # stored by earlier ones, so one batch per run means one pass over the stored keys
@@ -157,16 +156,14 @@ class Pipeline:
         """Winners whose key no earlier micro-batch stored.
 
         Stored keys are first narrowed to the batch's key range (pushed into the
-        Parquet scan as min/max row-group pruning), then probed with the batch's
-        keys, broadcast when their count is small enough.
+        Parquet scan as min/max row-group pruning), then to the batch's own keys;
+        adaptive execution picks the join from the measured sizes.
         """
-        stats = winners.agg(F.count(F.lit(1)).alias("n"), F.min(key).alias("lo"), F.max(key).alias("hi")).first()
-        if not stats["n"]:
+        span = winners.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+        if span["lo"] is None:
             return winners
-        batch_keys = winners.select(key)
-        probe = F.broadcast(batch_keys) if stats["n"] <= BROADCAST_KEYS else batch_keys
-        in_range = stored.filter(F.col(key).between(stats["lo"], stats["hi"])).select(key)
-        already = in_range.join(probe, key, "left_semi")
+        in_range = stored.filter(F.col(key).between(span["lo"], span["hi"])).select(key)
+        already = in_range.join(winners.select(key), key, "left_semi")
         return winners.join(already, key, "left_anti")
 
     def _clean_batch(self, feed: str):
@@ -272,7 +269,7 @@ class Pipeline:
     # Layer 3: views --------------------------------------------------------
 
     def fact(self) -> DataFrame:
-        return self.wh.read("fact_claims").select(*FACT_COLUMNS)
+        return current_fact(self.wh)
 
     def refresh_views(self) -> None:
         self.wh.replace("gold_base_mv", clustered(self.fact(), ["claim_status"]))

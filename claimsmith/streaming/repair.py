@@ -3,9 +3,11 @@
 A claim joins the lookups present when it is processed, so a policy or
 customer that lands later leaves NULL attributes on rows already stored.
 ``repair_fact`` re-joins exactly those rows to the current cleaned tables and
-rewrites only the micro-batch folders holding a row that changed.  Each such
-folder is rebuilt in a staging folder first and then copied back, so no write
-overwrites the data it reads.  A second repair finds nothing to change.
+stores the ones that change in a table of their own; ``current_fact`` puts the
+latest repair of a claim in place of its appended row.  The appended files are
+never rewritten, so a stream over the fact sees each claim once, and a repair
+that stops halfway leaves the fact as it was.  A second repair finds nothing to
+change.
 """
 
 from __future__ import annotations
@@ -13,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsmith.operators.dedup import last_arrival
 from claimsmith.plans.model import FACT_COLUMNS, build_fact
 from claimsmith.streaming.store import BATCH, Warehouse
 
 FACT = "fact_claims"
-STAGING = "fact_claims_repair"
+REPAIRS = "fact_claims_repairs"
 
 
 def _claim_part(rows: DataFrame) -> DataFrame:
@@ -29,28 +32,34 @@ def _claim_part(rows: DataFrame) -> DataFrame:
     )
 
 
+def current_fact(wh: Warehouse) -> DataFrame:
+    """The stored fact, one row per claim, with repaired rows in place of the appended ones."""
+    appended = wh.read(FACT).select(*FACT_COLUMNS)
+    if not wh.exists(REPAIRS):
+        return appended
+    log = wh.spark.read.parquet(wh.path(REPAIRS))
+    repaired = last_arrival(log, ["claim_id"], [BATCH]).select(*FACT_COLUMNS)
+    untouched = appended.join(repaired.select("claim_id"), "claim_id", "left_anti")
+    return untouched.select(*FACT_COLUMNS).unionByName(repaired)
+
+
+def _next_repair(wh: Warehouse) -> int:
+    if not wh.exists(REPAIRS):
+        return 0
+    return wh.spark.read.parquet(wh.path(REPAIRS)).agg(F.max(BATCH)).first()[0] + 1
+
+
 def repair_fact(wh: Warehouse, policies: DataFrame, customers: DataFrame) -> int:
     """Merge late lookups into the stored fact; returns the number of rows changed."""
-    stored = wh.spark.read.parquet(wh.path(FACT))
-    missing = stored.filter(F.col("policy_status").isNull() | F.col("customer_name").isNull())
-    candidates = missing.select(BATCH, *FACT_COLUMNS)
-    redone = build_fact(_claim_part(candidates), policies, customers).join(
-        candidates.select("claim_id", BATCH), "claim_id")
-    old = candidates.select(F.struct(*FACT_COLUMNS).alias("_old"), "claim_id")
-    changed = (redone.join(old, "claim_id")
+    missing = current_fact(wh).filter(F.col("policy_status").isNull() | F.col("customer_name").isNull())
+    old = missing.select("claim_id", F.struct(*FACT_COLUMNS).alias("_old"))
+    changed = (build_fact(_claim_part(missing), policies, customers).join(old, "claim_id")
                .filter(~F.struct(*FACT_COLUMNS).eqNullSafe(F.col("_old")))
-               .select(BATCH, *FACT_COLUMNS))
-    changed = changed.persist()
+               .select(*FACT_COLUMNS)).persist()
     try:
-        touched = sorted(r[BATCH] for r in changed.select(BATCH).distinct().collect())
         n = changed.count()
-        for b in touched:
-            folder = stored.filter(F.col(BATCH) == b).select(*FACT_COLUMNS)
-            fixed = changed.filter(F.col(BATCH) == b).select(*FACT_COLUMNS)
-            kept = folder.join(fixed.select("claim_id"), "claim_id", "left_anti").select(*FACT_COLUMNS)
-            wh.write_batch(STAGING, b, kept.unionByName(fixed))
-            staged = wh.spark.read.parquet(f"{wh.path(STAGING)}/{BATCH}={b}")
-            wh.write_batch(FACT, b, staged.sortWithinPartitions("claim_status", "claim_year"))
+        if n:
+            wh.write_batch(REPAIRS, _next_repair(wh), changed)
         return n
     finally:
         changed.unpersist()

@@ -3,8 +3,8 @@
 Appended tables are written one folder per micro-batch (``batch_id=N``).  A
 micro-batch that is retried after a failure overwrites its own folder, so a
 retry never duplicates rows, and readers see the batch id as a partition
-column they can prune on.  Views are replaced whole by writing a new folder
-per refresh and never overwrite what the same refresh reads.
+column they can prune on.  Views are overwritten whole by each refresh, which
+never reads the view it replaces.
 """
 
 from __future__ import annotations
@@ -17,6 +17,13 @@ from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
 BATCH = "batch_id"
+# What Spark reports for a table never written, or whose first write never finished.
+_NOTHING_STORED = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def _raise_unless_nothing_stored(error: AnalysisException) -> None:
+    if error.getCondition() not in _NOTHING_STORED:
+        raise error
 
 
 def work_root(spark: SparkSession) -> str:
@@ -47,16 +54,18 @@ class Warehouse:
         try:
             self.spark.read.parquet(self.path(name)).schema
             return True
-        except AnalysisException:
+        except AnalysisException as error:
+            _raise_unless_nothing_stored(error)
             return False
 
     def read(self, name: str, schema: StructType | None = None, *, merge: bool = False) -> DataFrame:
         """All stored rows of a table, without the batch column; empty with ``schema`` if never written."""
         try:
             df = self.spark.read.option("mergeSchema", str(merge).lower()).parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
             if schema is None:
                 raise
+            _raise_unless_nothing_stored(error)
             return self.spark.createDataFrame([], schema)
         return df.drop(BATCH)
 
@@ -64,7 +73,8 @@ class Warehouse:
         """Rows written by micro-batches before ``batch_id`` (pruned on the batch partition)."""
         try:
             df = self.spark.read.parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            _raise_unless_nothing_stored(error)
             return self.spark.createDataFrame([], schema)
         return df.filter(F.col(BATCH) < batch_id).drop(BATCH)
 

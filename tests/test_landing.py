@@ -1,5 +1,6 @@
 """Landing-zone parsing against a plain Python parser of the same rules."""
 
+import datetime as dt
 import os
 
 import duckdb
@@ -124,3 +125,29 @@ def test_stored_schema_equals_one_pass_inference(spark, landing, tmp_path):
     stored = sorted(tuple(r) for r in job.schema().collect())
     one_pass = sorted(tuple(r) for r in ingest.infer_feed_schema(spark, root).collect())
     assert stored == one_pass
+
+
+def test_lines_wait_for_a_header_that_lands_later(spark, tmp_path):
+    from claimsmith.streaming.ingest import LandingIngest
+
+    stage = tmp_path / "landing"
+    schema = "file_path string, line_no int, line string, file_time timestamp"
+    when = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+    def land(name, *lines):
+        rows = [("in/claims_1.csv", n, text, when) for n, text in lines]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(stage / name))
+
+    def loaded():
+        job.run()
+        return sorted((r.claim_id, r.claim_status, r.line_no) for r in job.bronze("claims").collect())
+
+    job = LandingIngest(spark, str(stage), str(tmp_path / "wh"), glob=None)
+    land("run-1", (3, "2,OPEN"), (4, "3"))
+    assert loaded() == []
+    land("run-2", (1, "claim_id,claim_status"), (2, "1,SETTLED"))
+    assert loaded() == [("1", "SETTLED", 2), ("2", "OPEN", 3)]
+    land("run-3", (5, "4,OPEN"))
+    assert loaded() == [("1", "SETTLED", 2), ("2", "OPEN", 3), ("4", "OPEN", 5)]
+    claims = {r.feed: (r.files, r.rows, r.bad_lines) for r in job.summary().collect()}["claims"]
+    assert claims == (1, 3, 1)

@@ -95,20 +95,3 @@ def test_rate_tie_rounds_like_python(spark):
     fact = spark.createDataFrame(rows, "claim_status string")
     got = dict(tuple(r) for r in kpis.settlement_rate(fact).collect())
     assert got["Settlement Rate %"] == 3.12
-
-
-def test_merge_latest_in_increments_equals_one_pass(spark, data_dir):
-    import os
-
-    from claimsmith.plans.history import changes, latest_policies, merge_latest
-    from claimsmith.sources.feeds import read_feed
-
-    root = os.path.join(data_dir, "odd")
-    rows = changes(read_feed(spark, root, "policies"), "policies")
-    whole = sorted(map(repr, latest_policies(rows).collect()))
-    cut1 = dt.datetime(2022, 1, 1, tzinfo=dt.timezone.utc)
-    cut2 = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
-    stored = latest_policies(rows.filter(F.col("file_time") < cut1))
-    stored = merge_latest(stored, rows.filter((F.col("file_time") >= cut1) & (F.col("file_time") < cut2)))
-    stored = merge_latest(stored, rows.filter(F.col("file_time") >= cut2))
-    assert sorted(map(repr, stored.collect())) == whole

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimsmith.plans import cleaning
 from claimsmith.sources.feeds import FEEDS
 from claimsmith.streaming import running
-from claimsmith.streaming.history import HistoryTable
+from claimsmith.streaming.history import HistoryTable, LatestTable
 from claimsmith.streaming.pipeline import FeedSource, Pipeline
 from claimsmith.streaming.repair import repair_fact
 from claimsmith.streaming.store import Warehouse
@@ -86,12 +86,18 @@ def test_late_policy_leaves_fact_row_until_repaired(spark, stage, root):
     p.run_gold_streams()
     cl1 = p.wh.read("fact_claims").filter("claim_id = 'CL1'").first()
     assert cl1.policy_status is None and cl1.customer_id is None
+    schema = spark.read.parquet(p.wh.path("fact_claims")).schema
+    running.run_settlement_rate(p.wh, schema)
     changed = repair_fact(p.wh, p.wh.read("silver_policies"), p.wh.read("silver_customers"))
     assert changed == 2
-    cl1 = p.wh.read("fact_claims").filter("claim_id = 'CL1'").first()
+    assert spark.read.parquet(p.wh.path("fact_claims_repairs")).count() == 2
+    cl1 = p.fact().filter("claim_id = 'CL1'").first()
     assert (cl1.policy_status, cl1.customer_id, cl1.customer_name) == ("ACTIVE", "C1", "Asha Rao")
-    assert p.wh.read("fact_claims").count() == 7
+    assert p.fact().count() == 7
     assert repair_fact(p.wh, p.wh.read("silver_policies"), p.wh.read("silver_customers")) == 0
+    running.run_settlement_rate(p.wh, schema)
+    rates = {r.metric: r.value for r in running.latest(p.wh, "streaming_settlement_rate").collect()}
+    assert rates["Total Claims"] == 7.0
 
 
 def test_upstream_delete_does_not_stop_the_copy(spark, stage, root, tmp_path):
@@ -124,6 +130,21 @@ def test_history_late_change_splits_versions(spark, tmp_path):
     assert [(r.v, r.valid_to) for r in table.read().filter("k = 2").collect()] == [("Z", None)]
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 1, 0), (1, 0, 2, 1, 0)])
+def test_batches_apply_in_any_order_and_again(spark, tmp_path, order):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    history = HistoryTable(wh, "h", ["k"], "t", ["v"])
+    newest = LatestTable(wh, "n", ["k"], ["t", "v"], ["t", "v"])
+    batches = [[(1, 10, "A")], [(1, 20, "B"), (2, 7, "Y")], [(1, 30, "C"), (2, 7, "Z")]]
+    for b in order:
+        rows = spark.createDataFrame(batches[b], "k int, t int, v string")
+        history.apply(rows, b)
+        newest.apply(rows, b)
+    got = sorted((r.valid_from, r.v, r.valid_to) for r in history.read().filter("k = 1").collect())
+    assert got == [(10, "A", 20), (20, "B", 30), (30, "C", None)]
+    assert sorted((r.k, r.t, r.v) for r in newest.read().collect()) == [(1, 30, "C"), (2, 7, "Z")]
+
+
 def test_running_aggregate_counts_each_row_once(spark, stage, root):
     claims = raw_feed(spark, "claims")
     _land(spark, stage, "claims", claims.filter("claim_id IN ('CL1', 'CL2', 'CL3')"), "run-1")
