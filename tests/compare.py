@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "claim_feed", "policy_feed", "customer_feed", "fnol_feed", "payment_feed", "vehicle_feed",
-    "landing_lines", "group_members",
+    "claim_vehicle_feed", "payment_claim_feed", "notice_claim_feed", "landing_lines", "group_members",
 )
 
 
