@@ -91,19 +91,22 @@ def lookup(
     how: str = "left",
     hot: Sequence = (),
     spread: Sequence[str] | None = None,
-    buckets: int = 32,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Equi-join ``left`` to ``right`` on ``key`` (``left``, ``left_semi`` or ``left_anti``).
 
-    ``hot`` lists keys to spread over ``buckets`` tasks; ``spread`` names the
-    left columns hashed to pick a salt (all columns by default).  The salt is a
-    hash, not a random number, so a retried task salts its rows the same way.
+    ``hot`` lists keys to spread over ``buckets`` salts, by default as many as a
+    shuffle has partitions; ``spread`` names the left columns hashed to pick a salt
+    (all columns by default).  The salt is a hash, not a random number, so a retried
+    task salts its rows the same way.
     """
     if how not in ("left", "left_semi", "left_anti", "inner"):
         raise ValueError(f"unsupported join type {how!r}")
     hot = list(hot)
     if not hot:
         return left.join(right, key, how)
+    if buckets is None:
+        buckets = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     k = F.col(key)
     spread_cols = [F.col(c) for c in (spread or left.columns)]
     salt = F.when(k.isNull() | k.isin(hot), F.pmod(F.xxhash64(*spread_cols), F.lit(buckets))).otherwise(F.lit(0))

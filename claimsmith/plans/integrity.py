@@ -43,16 +43,16 @@ def feed_row_accounting(spark: SparkSession, root: str) -> DataFrame:
 def resent_keys(raw: DataFrame, spec: Feed) -> DataFrame:
     """Keys sent with two or more distinct contents (NULL equal to NULL).
 
-    Distinct counts are computed by Spark's two-level distinct aggregation, so a
-    hot key is spread over its distinct values before it is counted.
+    Contents are compared by digest, so long descriptions are not shuffled.  Copies of a
+    line count once; lines are counted per content and then per key, so a key resent very
+    often is spread over its lines first.
     """
-    content = F.struct(*[F.col(c) for c in spec.columns])
-    rows = raw.filter(F.col(spec.key).isNotNull())
-    per_key = rows.groupBy(spec.key).agg(
-        F.count_distinct("file_name", "line_no").alias("rows"),
-        F.count_distinct(content).alias("versions"),
-        F.min(F.struct(*ARRIVAL)).alias("_first"),
-    )
+    content = F.sha2(F.to_json(F.struct(*[F.col(c) for c in spec.columns]), {"ignoreNullFields": "false"}), 256)
+    sent = raw.filter(F.col(spec.key).isNotNull()).select(F.col(spec.key), content.alias("_content"), *ARRIVAL).distinct()
+    per_content = sent.groupBy(spec.key, "_content").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min(F.struct(*ARRIVAL)).alias("_first"))
+    per_key = per_content.groupBy(spec.key).agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("versions"), F.min("_first").alias("_first"))
     return per_key.filter(F.col("versions") >= 2).select(
         F.lit(spec.table).alias("feed"),
         F.col(spec.key).cast("bigint").alias("record_key"),

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsmith.operators.lookup import hot_keys_of, lookup
+from claimsmith.operators.lookup import hot_keys, hot_keys_of, lookup
 from claimsmith.plans.cleaning import silver_table
 from claimsmith.sources.feeds import read_feed
 
@@ -123,6 +123,17 @@ def fact_from_feeds(spark: SparkSession, root: str) -> DataFrame:
     return build_fact(claims, policies, customers, hot_policies=hot_pol, hot_customers=hot_cus)
 
 
+def claimed_policies(spark: SparkSession, root: str) -> DataFrame:
+    """The fact's distinct policies with their policy and customer columns, for reports that count no claims.
+
+    Claims shrink to their policy ids before the join, so neither their number nor a fleet policy weighs on it.
+    """
+    raw_policies = read_feed(spark, root, "policies")
+    policy_level = policy_lookup(silver_table(spark, root, "policies"), silver_table(spark, root, "customers"),
+                                 hot_customers=hot_keys(raw_policies, "customer_id"))
+    return silver_table(spark, root, "claims").select("policy_id").distinct().join(policy_level, "policy_id", "left")
+
+
 def fact_claims(spark: SparkSession, root: str) -> DataFrame:
     """Claims fact: each cleaned claim with its policy, the policy's customer and calendar parts."""
     return fact_from_feeds(spark, root)

@@ -151,3 +151,19 @@ def test_lines_wait_for_a_header_that_lands_later(spark, tmp_path):
     assert loaded() == [("1", "SETTLED", 2), ("2", "OPEN", 3), ("4", "OPEN", 5)]
     claims = {r.feed: (r.files, r.rows, r.bad_lines) for r in job.summary().collect()}["claims"]
     assert claims == (1, 3, 1)
+
+
+def test_headers_that_differ_by_case_get_their_own_columns(spark, tmp_path):
+    from claimsmith.streaming.ingest import LandingIngest
+
+    when = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    lines = ["claim_id,Claim_ID,Note,note,FILE_name", "1,a,b,c,d"]
+    rows = [("in/claims_1.csv", n, text, when) for n, text in enumerate(lines, 1)]
+    spark.createDataFrame(rows, "file_path string, line_no int, line string, file_time timestamp").write.parquet(
+        str(tmp_path / "landing"))
+    job = LandingIngest(spark, str(tmp_path / "landing"), str(tmp_path / "wh"), glob=None)
+    job.run()
+    row = job.bronze("claims").first().asDict()
+    assert (row["claim_id"], row["file_name"]) == ("1", "in/claims_1.csv")
+    assert {c: v for c, v in row.items() if v in ("a", "b", "c", "d")} == {
+        "Claim_ID_capitals_0_6_7": "a", "Note_capitals_0": "b", "note": "c", "FILE_name_capitals_0_1_2_3": "d"}
