@@ -22,17 +22,17 @@ _TREES, _DEPTH = 12, 4
 _FEATURES = {
     "url_length": "length(url)",
     "host_length": "length(host)",
-    "name_length": "length(name)",
+    "longest_label": "array_max(transform(split(host, '[.]'), label -> length(label)))",
     "depth": "length(path) - length(translate(path, '/', ''))",
     "labels": "length(host) - length(translate(host, '.', ''))",
     "hyphens": "length(host) - length(translate(host, '-', ''))",
     "digit_ratio": "length(regexp_replace(url, '[^0-9]', '')) / greatest(length(url), 1)",
     "host_digits": "length(regexp_replace(host, '[^0-9]', ''))",
-    "vowel_ratio": "length(regexp_replace(name, '[^aeiou]', '')) / greatest(length(name), 1)",
+    "vowel_ratio": "length(regexp_replace(host, '[^aeiou]', '')) / greatest(length(letters), 1)",
     "parameters": "length(url) - length(translate(url, '&=', ''))",
-    # Shannon entropy of the registered name's letters.
-    "entropy": """aggregate(array_distinct(filter(split(name, ''), c -> c != '')), 0D, (sum, c) -> sum
-        - (length(name) - length(replace(name, c, ''))) / length(name) * log2((length(name) - length(replace(name, c, ''))) / length(name)))""",
+    # Shannon entropy of the characters of all the host's labels.
+    "entropy": """aggregate(array_distinct(filter(split(letters, ''), c -> c != '')), 0D, (sum, c) -> sum
+        - (length(letters) - length(replace(letters, c, ''))) / length(letters) * log2((length(letters) - length(replace(letters, c, ''))) / length(letters)))""",
 }
 
 
@@ -52,9 +52,9 @@ def fitting_rule(host: F.Column, path: F.Column, rules: list[str]) -> F.Column:
     return F.coalesce(*found) if found else F.lit(None).cast("string")
 
 
-def _with_features(urls: DataFrame, suffixes: DataFrame | None) -> DataFrame:
+def with_features(urls: DataFrame, suffixes: DataFrame | None) -> DataFrame:
     """Lexical features of ``url``, ``host`` and ``path``; ``suffixes`` holds each top domain's share of unwanted URLs."""
-    named = urls.withColumn("name", F.regexp_extract("host", r"([^.]+)\.[^.]+\.[^.]+$|^([^.]*)", 1)).withColumn("suffix", F.substring_index("host", ".", -1))
+    named = urls.withColumn("letters", F.translate("host", ".", "")).withColumn("suffix", F.substring_index("host", ".", -1))
     named = named.withColumns({name: F.coalesce(F.expr(rule).cast("double"), F.lit(0.0)) for name, rule in _FEATURES.items()})
     if suffixes is None:
         return named
@@ -89,9 +89,9 @@ def url_verdicts(pages: DataFrame, labelled: DataFrame, rules: dict[str, str] |
         suffixes = sample.groupBy(top).agg((F.sum("label") / (F.count("*") + 10)).alias("suffix_share")).persist()
         inputs = VectorAssembler(inputCols=[*_FEATURES, "suffix_share"], outputCol="features")
         trees = GBTClassifier(maxIter=_TREES, maxDepth=_DEPTH, seed=1, weightCol="weight")
-        weighted = _with_features(sample, suffixes).withColumn("weight", F.when(F.col("label") == 1, 1.0 / sizes[1.0]).otherwise(1.0 / sizes[0.0]) * sum(sizes.values()))
+        weighted = with_features(sample, suffixes).withColumn("weight", F.when(F.col("label") == 1, 1.0 / sizes[1.0]).otherwise(1.0 / sizes[0.0]) * sum(sizes.values()))
         model = trees.fit(inputs.transform(weighted).select("features", "label", "weight"))
-        scored = model.transform(inputs.transform(_with_features(rows, suffixes)))
+        scored = model.transform(inputs.transform(with_features(rows, suffixes)))
         scored = scored.withColumn("unwanted", vector_to_array("probability")[1])
     else:
         scored = rows.withColumn("unwanted", F.lit(0.0))

@@ -179,6 +179,17 @@ def test_url_parts_and_rules(spark, url, host, path, rule):
     assert row.verdict == url_filter.RULES.get(rule, "allow")
 
 
+def test_every_host_has_its_entropy(spark):
+    hosts = ["example.com", "www.site.org", "www.ththst.example.com", "a.b.c.d.example.co.uk", "localhost", ""]
+    urls = spark.createDataFrame([(f"http://{host}/x", host, "/x") for host in hosts], "url string, host string, path string")
+    for row in url_filter.with_features(urls, None).collect():
+        letters = row.host.replace(".", "")
+        shares = [letters.count(c) / len(letters) for c in set(letters)]
+        assert row.entropy == pytest.approx(-sum(p * np.log2(p) for p in shares))
+        assert row.vowel_ratio == pytest.approx(sum(c in "aeiou" for c in letters) / max(len(letters), 1))
+        assert row.longest_label == max(map(len, row.host.split(".")))
+
+
 def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     files = [("a/LICENSE", "Released under the MIT License."), ("a/b/LICENSE", "Licensed under the Apache License, Version 2.0."), ("a/x.py", "code"), ("a/b/c/y.py", None),
              ("a/b/z.py", "text\nThis work is licensed under the GNU General Public License, version 3.\n"), ("q/n.py", ""), (None, "MIT License")]
