@@ -9,29 +9,66 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_GNU = {"GPL": ("General Public License", ["1", "2", "3"]), "LGPL": ("Lesser General Public License", ["2.1", "3"]), "AGPL": ("Affero General Public License", ["1", "3"])}
+_CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+                     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _gnu_notices(short: str, name: str, version: str) -> list[str]:
+    return [f"This work is licensed under the GNU {name}, version {version}.", f"Licensed under the {short} version {version}.",
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software Foundation, "
+            f"either version {version} of the License, or (at your option) any later version."]
+
+
 #: Usual notices by licence identifier.
 NOTICES = {
+    "Apache-1.0": ["Licensed under the Apache License, Version 1.0."],
+    "Apache-1.1": ["Licensed under the Apache Software License, Version 1.1."],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."],
     "MIT": ["Released under the MIT License.", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
-                "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation."],
-    "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3."],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "MIT-0": ["Released under the MIT No Attribution License."],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "0BSD": ["Released under the Zero-Clause BSD License.", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
+    "BSD-3-Clause": ["Released under the BSD 3-Clause License.",
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."],
+    "BSD-4-Clause": ["Released under the BSD 4-Clause License.", "All advertising materials mentioning features or use of this software must display the following acknowledgement."],
+    **{f"{short}-{version if '.' in version else version + '.0'}": _gnu_notices(short, name, version) for short, (name, versions) in _GNU.items() for version in versions},
+    # A notice without a version leaves the choice of version to the reader.
+    "GPL-1.0-or-later": ["This work is licensed under the GNU General Public License.", "Licensed under the GPL."],
+    "LGPL-2.0": ["This library is licensed under the GNU Library General Public License, version 2."],
+    "LGPL-2.0-or-later": ["This library is licensed under the GNU Lesser General Public License.", "Licensed under the LGPL."],
+    **{f"MPL-{v}": [f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {v}.", f"Licensed under the Mozilla Public License, version {v}."] for v in ("1.0", "1.1", "2.0")},
+    **{f"EPL-{v}": [f"This program and the accompanying materials are made available under the terms of the Eclipse Public License v{v}.", f"Licensed under the Eclipse Public License, version {v}."] for v in ("1.0", "2.0")},
+    **{f"EUPL-{v}": [f"Licensed under the European Union Public Licence, version {v}.", f"Licensed under the EUPL, version {v}."] for v in ("1.1", "1.2")},
+    "CDDL-1.0": ["The contents of this file are subject to the terms of the Common Development and Distribution License, version 1.0."],
+    "Artistic-2.0": ["Licensed under the Artistic License 2.0."],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Zlib": ["Released under the zlib License.", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely."],
+    "Unlicense": ["Released under the Unlicense.", "This is free and unencumbered software released into the public domain."],
+    **{f"CC-{short}-{v}": [f"Licensed under CC {short} {v}.", f"This work is licensed under a Creative Commons {name} {v} {'International' if v == '4.0' else 'Unported'} License."]
+       for short, name in _CREATIVE_COMMONS.items() for v in ("1.0", "2.0", "2.5", "3.0", "4.0")},
     "CC0-1.0": ["Released into the public domain under CC0 1.0."],
 }
-#: Least cosine between a line and a notice.
+#: Licences whose text holds that of another one and adds conditions.
+EXTENSIONS = {"BSD-2-Clause": ["BSD-3-Clause", "BSD-4-Clause"], "BSD-3-Clause": ["BSD-4-Clause"]}
+#: Words that name a licence or its version.  A notice only fits a text that has all of its own.
+NAMING_WORD = (r"^([1-9][0-9]*|affero|agpl|apache|artistic|boost|bsd|cc|cc0|cddl|commons|eclipse|eupl|european|general|gpl|isc|lesser|lgpl|mit|mozilla"
+               r"|nc|nd|noderivatives|noncommercial|sa|sharealike|unlicense|zero|zlib)$")
+#: Least cosine between a line or paragraph and a notice.
 MIN_COSINE = 0.6
 #: File names that speak for their whole folder.
 FOLDER_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
-_STATEMENT = r"(?i)licen[cs]ed?\b|copyright|permission is|redistribut|public domain"
+_STATEMENT = r"(?i)licen[cs]ed?\b|copyright|permission is|permission to|redistribut|public domain|unlicense|endorse or promote|advertising materials"
+#: A line break followed by a line without letters and digits.
+_PARAGRAPH_END = r"\r?\n[^\p{L}\p{N}\n]*\n"
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    # GPLv3 and v2.0 hold their version as a word of its own.
+    return F.filter(F.split(F.regexp_replace(F.lower(text), r"v([0-9])", " v $1"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _weights(lines: DataFrame, idf: DataFrame) -> DataFrame:
@@ -45,15 +82,17 @@ def _weights(lines: DataFrame, idf: DataFrame) -> DataFrame:
 def file_licences(files: DataFrame, path: str = "path", text: str = "text", notices: dict[str, list[str]] | None = None) -> DataFrame:
     """One row per distinct path: ``path``, ``licence``, ``score`` and ``source`` (``own``, ``folder`` or null).
 
-    Every line of the whole text that speaks of rights is compared with all notices; the best
-    match from ``MIN_COSINE`` on is the file's own licence.  Ties go to the first name in
-    alphabetical order.  A file without one takes that of the licence file in its folder or
+    Every line of the whole text that speaks of rights is compared with all notices, and so is
+    every paragraph, as notices are often wrapped.  The best match from ``MIN_COSINE`` on is the
+    file's own licence, unless the file also matches one of its ``EXTENSIONS``.  Ties go to the
+    first name in alphabetical order.  A file without one takes that of the licence file in its folder or
     the nearest folder above.  Files with neither have a null licence, as have null texts;
     rows with a null path are left out.  Rows of one path are read as one file.
     """
     spark = files.sparkSession
     rows = files.where(F.col(path).isNotNull()).select(F.col(path).alias("path"), F.col(text).alias("text"))
-    lines = rows.where(F.col("text").rlike(_STATEMENT)).select("path", F.explode(F.split("text", r"\r?\n")).alias("text")).where(F.col("text").rlike(_STATEMENT))
+    wrapped = F.filter(F.split("text", _PARAGRAPH_END), lambda p: p.contains("\n"))
+    lines = rows.where(F.col("text").rlike(_STATEMENT)).select("path", F.explode(F.concat(F.split("text", r"\r?\n"), wrapped)).alias("text")).where(F.col("text").rlike(_STATEMENT))
     # Most notices are repeated word for word, so each distinct line is compared once.
     distinct = lines.groupBy("text").agg(F.count("*").alias("uses")).select("text", "uses", F.sha2("text", 256).alias("line"))
     known = spark.createDataFrame([(name, f"{name} {k}", notice) for name, own in (notices or NOTICES).items() for k, notice in enumerate(own)], "licence string, line string, text string")
@@ -61,11 +100,18 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", noti
     total = distinct.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("total"))
     vocabulary = used.select("word").unionByName(known.select(F.explode(_words(F.col("text"))).alias("word"))).distinct()
     idf = vocabulary.join(used, "word", "left").join(F.broadcast(total)).select("word", (1 + F.log((1 + F.col("total")) / (1 + F.coalesce("lines", F.lit(0))))).alias("idf"))
-    notice_weights = _weights(known.select("line", "text"), idf).join(known.select("line", "licence"), "line").select("word", "licence", F.col("line").alias("notice"), F.col("weight").alias("notice_weight"))
-    cosines = _weights(distinct.select("line", "text"), idf).join(notice_weights, "word").groupBy("line", "licence", "notice").agg(F.sum(F.col("weight") * F.col("notice_weight")).alias("score"))
-    best = cosines.where(F.col("score") >= MIN_COSINE).groupBy("line").agg(F.min(F.struct((-F.round("score", 6)).alias("order"), "licence")).alias("best"))
+    names = F.size(F.filter(F.array_distinct(_words(F.col("text"))), lambda w: w.rlike(NAMING_WORD))).alias("names")
+    notice_weights = _weights(known.select("line", "text"), idf).join(known.select("line", "licence", names), "line").select("word", "licence", "names", F.col("line").alias("notice"), F.col("weight").alias("notice_weight"))
+    cosines = _weights(distinct.select("line", "text"), idf).join(notice_weights, "word").groupBy("line", "licence", "notice", "names").agg(
+        F.sum(F.col("weight") * F.col("notice_weight")).alias("score"), F.count_if(F.col("word").rlike(NAMING_WORD)).alias("named"))
+    best = cosines.where((F.col("score") >= MIN_COSINE) & (F.col("named") == F.col("names"))).groupBy("line").agg(F.min(F.struct((-F.round("score", 6)).alias("order"), "licence")).alias("best"))
     matched = distinct.join(best, "line").select("text", "best")
-    own = lines.join(matched, "text").groupBy("path").agg(F.min("best").alias("best")).select("path", F.col("best.licence").alias("licence"), (-F.col("best.order")).alias("score"))
+    stated = lines.join(matched, "text").groupBy("path").agg(F.collect_set("best").alias("all"))
+
+    def extended(best: Column) -> Column:
+        return F.coalesce(*[F.when(best["licence"] == name, F.arrays_overlap("all.licence", F.array(*map(F.lit, more)))) for name, more in EXTENSIONS.items()], F.lit(False))
+
+    own = stated.select("path", F.array_min(F.filter("all", lambda best: ~extended(best))).alias("best")).select("path", F.col("best.licence").alias("licence"), (-F.col("best.order")).alias("score"))
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     speaking = own.where(F.col("path").rlike(FOLDER_FILE)).groupBy(folder.alias("folder")).agg(F.min(F.struct((-F.col("score")).alias("order"), "licence")).alias("given"))

@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from claimsmith.llm import block_labeller, blocks, contamination, labelled, packing, personal_data, quality, similarity, tokens, url_filter, words
-from claimsmith.llm.licenses import file_licences
+from claimsmith.llm.licenses import NOTICES, file_licences
 
 SCHEMA = "doc_id long, text string, size long, node long"
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -196,3 +196,33 @@ def test_licences_come_from_the_file_or_the_nearest_folder(spark):
     got = {r.path: (r.licence, r.source) for r in file_licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert got == {"a/LICENSE": ("MIT", "own"), "a/b/LICENSE": ("Apache-2.0", "own"), "a/x.py": ("MIT", "folder"), "a/b/c/y.py": ("Apache-2.0", "folder"),
                    "a/b/z.py": ("GPL-3.0", "own"), "q/n.py": (None, None)}
+
+
+def test_neighbouring_licences_and_versions_are_told_apart(spark):
+    wrapped = """/* This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * It comes without any warranty. */"""
+    clauses = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:\n\n1. Keep this list.\n"
+    third = "\nNeither the name of the Example Club nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    stated = {
+        "licensed under the GNU General Public License, version 2": "GPL-2.0", "licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "licensed under the GNU Affero General Public License, version 3": "AGPL-3.0", "licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "licensed under the GNU Lesser General Public License, version 3": "LGPL-3.0", "This work is licensed under the GNU General Public License.": "GPL-1.0-or-later",
+        "Licensed under the GPLv2.": "GPL-2.0", wrapped.format(2): "GPL-2.0", wrapped.format(3): "GPL-3.0",
+        "Released under the BSD 2-Clause License.": "BSD-2-Clause", "Released under the BSD 3-Clause License.": "BSD-3-Clause", clauses: "BSD-2-Clause", clauses + third: "BSD-3-Clause",
+        "Released under the ISC License.": "ISC", "Released under the MIT License.": "MIT", "Licensed under the Apache License, Version 1.1": "Apache-1.1", "Licensed under the Apache License, Version 2.0": "Apache-2.0",
+        "Licensed under the Mozilla Public License, version 1.1": "MPL-1.1", "Licensed under the Mozilla Public License, v2.0": "MPL-2.0",
+        "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0",
+        "Licensed under the Example License, Version 2.0.": None}
+    files = spark.createDataFrame([(f"{k}/x.txt", text) for k, text in enumerate(stated)], "path string, text string")
+    got = {int(r.path.split("/")[0]): r.licence for r in file_licences(files).collect()}
+    assert {text: got[k] for k, text in enumerate(stated)} == stated
+
+
+def test_every_usual_notice_gives_its_own_licence(spark):
+    notices = [(f"{name}/{k}/x.txt", text) for name, own in NOTICES.items() for k, text in enumerate(own)]
+    found = file_licences(spark.createDataFrame(notices, "path string, text string")).collect()
+    assert [r.path for r in found if r.licence != r.path.split("/")[0]] == []
