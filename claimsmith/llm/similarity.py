@@ -70,7 +70,7 @@ def frequency_classes(documents: DataFrame, n: int) -> np.ndarray:
 
 
 def _signatures(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per text: set size, fingerprint, rare-first prefix and a parity bitmap of the whole set."""
+    """Per text: its hash, set size, fingerprint, rare-first prefix and a parity bitmap of the whole set."""
     classes = documents.sparkSession.sparkContext.broadcast(frequency_classes(documents, n))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,12 +93,12 @@ def _signatures(documents: DataFrame, n: int, percent: int) -> DataFrame:
                 bits = np.stack(bits)
                 lists = np.concatenate([[0], np.cumsum([len(x) for x in prefixes])])
                 yield pa.record_batch(
-                    {"id": batch.column(0).slice(chunk.first, chunk.texts), "size": pa.array(sizes, pa.int64()), "node": pa.array(prints, pa.int64()),
+                    {"id": batch.column(0).slice(chunk.first, chunk.texts), "text_hash": batch.column(2).slice(chunk.first, chunk.texts), "size": pa.array(sizes, pa.int64()), "node": pa.array(prints, pa.int64()),
                      "prefix": pa.ListArray.from_arrays(pa.array(lists, pa.int32()), pa.array(np.concatenate(prefixes), pa.int64()))}
                     | {f"bits{k}": pa.array(bits[:, k]) for k in range(_BITS)})
 
-    schema = "id long, size long, node long, prefix array<long>, " + ", ".join(f"bits{k} long" for k in range(_BITS))
-    return documents.select("id", "text").mapInArrow(sign, schema)
+    schema = "id long, text_hash long, size long, node long, prefix array<long>, " + ", ".join(f"bits{k} long" for k in range(_BITS))
+    return documents.select("id", "text", F.xxhash64("text")).mapInArrow(sign, schema)
 
 
 def _sets(documents: DataFrame, signed: DataFrame, pairs: DataFrame, n: int) -> DataFrame:
@@ -146,6 +146,11 @@ def similarity_classes(documents: DataFrame, text: str = "text", doc_id: str = "
     text has none and stays alone.  Repeated ids are separate rows, each with its
     own text's result.  Other columns of the input are ignored.
     """
+    return _grouped(documents, text, doc_id, n, percent).select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+
+
+def _grouped(documents: DataFrame, text: str, doc_id: str, n: int, percent: int) -> DataFrame:
+    """Each row's ``id``, ``text_hash``, ``size``, group (``component``, null for a text without words) and the group's smallest id."""
     spark: SparkSession = documents.sparkSession
     rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(_signatures(rows, n, percent))
@@ -192,19 +197,22 @@ def similarity_classes(documents: DataFrame, text: str = "text", doc_id: str = "
     second = components(bridges).select(F.col("node").alias("component"), F.col("component").alias("joined"))
     classes = labelled(nodes.select("node", "id")).join(second, "component", "left").select("node", "id", F.coalesce("joined", "component").alias("component"))
     smallest = classes.groupBy("component").agg(F.min("id").alias("component_id"))
-    classes = classes.join(smallest, "component").select("node", "component_id")
-    found = signed.select("id", "size", F.when(F.col("size") > 0, F.col("node")).alias("node")).join(classes, "node", "left")
-    return found.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+    classes = classes.join(smallest, "component").select("node", "component", "component_id")
+    found = signed.select("id", "text_hash", "size", F.when(F.col("size") > 0, F.col("node")).alias("node")).join(classes, "node", "left")
+    return found.select("id", "text_hash", "size", "component", "component_id")
 
 
 def first_of_each_class(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", n: int = 5, percent: int = 80) -> DataFrame:
     """Keep the document with the smallest id of every similarity class, with all its columns.
 
-    Rows that repeat an id are one document and stay once.  Rows without an id stay.
+    Rows that repeat an id and its text are one document and stay once; another text under the
+    same id is a document of its own, so every class keeps one.  Rows without an id stay.
     """
-    classes = similarity_classes(documents, text, doc_id, n, percent)
-    dropped = classes.where("doc_id != component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    named = documents.where(F.col(doc_id).isNotNull()).join(dropped, doc_id, "left_anti").dropDuplicates([doc_id])
+    rows = stored(_grouped(documents, text, doc_id, n, percent).where("id is not null").select("id", "text_hash", "component"))
+    firsts = rows.where("component is not null").groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("first")).select("first.*")
+    kept = firsts.unionByName(rows.where("component is null").select("id", "text_hash").distinct())
+    keyed = documents.withColumns({"_id": F.col(doc_id).cast("long"), "_text_hash": F.xxhash64(text)})
+    named = keyed.join(kept, [keyed["_id"] == kept["id"], keyed["_text_hash"] == kept["text_hash"]], "left_semi").dropDuplicates(["_id", "_text_hash"])
     return named.select(*documents.columns).unionByName(documents.where(F.col(doc_id).isNull()))
 
 

@@ -58,6 +58,14 @@ def test_similarity_classes_equal_brute_force(spark):
     assert {r.doc_id for r in similarity.first_of_each_class(frame).collect()} == {i for i, g in enumerate(group) if g == i}
 
 
+def test_every_text_under_a_repeated_id_is_judged_alone(spark):
+    dice = random.Random(6)
+    copied, unique, other, another = (" ".join(sentence(dice, 40)) for _ in range(4))
+    rows = [(3, copied), (5, copied + " more"), (5, unique), (5, other), (5, other), (8, other), (9, another), (9, None), (9, None), (None, copied)]
+    kept = similarity.first_of_each_class(spark.createDataFrame([(i, t, 0, 0) for i, t in rows], SCHEMA)).collect()
+    assert sorted((str(r.doc_id), str(r.text)) for r in kept) == sorted((str(i), str(t)) for i, t in [(3, copied), (5, unique), (5, other), (9, another), (9, None), (None, copied)])
+
+
 def test_similarity_of_an_empty_table(spark):
     assert similarity.similarity_classes(spark.createDataFrame([], SCHEMA)).count() == 0
 
