@@ -102,7 +102,7 @@ class _Inputs:
     def __init__(self, pages: list[list[Block]]):
         blocks = [b for page in pages for b in page]
         self.sizes = np.array([len(page) for page in pages], np.int64)
-        names = [[_path_bucket(n) for n in b.path[-12:]] or [0] for b in blocks]
+        names = [[_path_bucket(n) for n in b.path] or [0] for b in blocks]
         self.path_owner = np.repeat(np.arange(len(blocks)), [len(n) for n in names])
         self.paths = np.array([n for own in names for n in own], np.int64)
         hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]

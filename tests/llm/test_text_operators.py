@@ -169,6 +169,13 @@ def test_calibration_of_separable_scores_is_finite_and_rising():
     assert 0 < slope < 10 and abs(shift) < 10
 
 
+def test_far_containers_of_a_block_count():
+    inner = '<div class="a b c d e f g h i j k l m n o p">'
+    model = block_labeller.BlockLabeller()
+    scores = [model.run(block_labeller._Inputs([blocks.page_blocks(f'<div class="{name}">{inner}Text.</div></div>')]))[0][0] for name in ("comments", "article")]
+    assert scores[0] != scores[1]
+
+
 def test_labeller_finds_unseen_articles():
     model, dice = block_labeller.train_labeller(), random.Random(77)
     pages = [block_labeller.composed_page(dice) for _ in range(200)]
