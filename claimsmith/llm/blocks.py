@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*/>"
     r"|<(script|style|noscript|template|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>"
     r"|<[/!?a-z][^>]*>",

@@ -176,6 +176,11 @@ def test_far_containers_of_a_block_count():
     assert scores[0] != scores[1]
 
 
+def test_text_after_a_self_closed_drawing_stays():
+    page = '<p><svg class="icon"/>One</p><svg><path d="x"/>left out</svg><p>Two <svg />three</p>'
+    assert [b.text for b in blocks.page_blocks(page)] == ["One", "Two three"]
+
+
 def test_labeller_finds_unseen_articles():
     model, dice = block_labeller.train_labeller(), random.Random(77)
     pages = [block_labeller.composed_page(dice) for _ in range(200)]
