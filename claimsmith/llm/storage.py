@@ -9,9 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """A new folder name under the session's checkpoint folder; a local session without one gets a temporary folder."""
+    """A new folder name under the session's checkpoint folder.
+
+    Only a session that runs in one local process may do without one; it gets a temporary folder.
+    """
     context = spark.sparkContext
     if not context.getCheckpointDir():
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
     return f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
 
@@ -22,3 +27,25 @@ def stored(frame: DataFrame) -> DataFrame:
     path = shared_folder(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+class Scratch:
+    """Named tables of one run in a folder of their own; each can be dropped once no later step reads it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.root = shared_folder(spark)
+        self._made: set[str] = set()
+
+    def store(self, name: str, frame: DataFrame) -> DataFrame:
+        frame.write.parquet(f"{self.root}/{name}")
+        self._made.add(name)
+        return self.spark.read.schema(frame.schema).parquet(f"{self.root}/{name}")
+
+    def drop(self, *names: str) -> None:
+        """Delete tables that this run has stored."""
+        jvm = self.spark.sparkContext._jvm
+        for name in self._made.intersection(names):
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._made.discard(name)
