@@ -206,13 +206,16 @@ def first_of_each_class(documents: DataFrame, text: str = "text", doc_id: str =
     """Keep the document with the smallest id of every similarity class, with all its columns.
 
     Rows that repeat an id and its text are one document and stay once; another text under the
-    same id is a document of its own, so every class keeps one.  Rows without an id stay.
+    same id is a document of its own, so every class keeps one.  Null and blank texts have no
+    copies but repeated rows.  Rows without an id stay.
     """
     rows = stored(_grouped(documents, text, doc_id, n, percent).where("id is not null").select("id", "text_hash", "component"))
     firsts = rows.where("component is not null").groupBy("component").agg(F.min(F.struct("id", "text_hash")).alias("first")).select("first.*")
     kept = firsts.unionByName(rows.where("component is null").select("id", "text_hash").distinct())
-    keyed = documents.withColumns({"_id": F.col(doc_id).cast("long"), "_text_hash": F.xxhash64(text)})
-    named = keyed.join(kept, [keyed["_id"] == kept["id"], keyed["_text_hash"] == kept["text_hash"]], "left_semi").dropDuplicates(["_id", "_text_hash"])
+    # Names longer than all of the input's can't be among them.
+    own = "_" * max(map(len, documents.columns))
+    key = {f"{own}_id": F.col(doc_id).cast("long"), f"{own}_text": F.xxhash64(text)}
+    named = documents.withColumns(key).join(kept.toDF(*key), list(key), "left_semi").dropDuplicates(list(key))
     return named.select(*documents.columns).unionByName(documents.where(F.col(doc_id).isNull()))
 
 

@@ -24,6 +24,8 @@ from tokenizers import Tokenizer
 from claimsmith.llm import words
 
 CHUNK_BYTES = 1 << 22
+#: Longer segments, such as runs of a million blanks, are more than the merging library's splitter can go back over.
+LONG_SEGMENT = 100_000
 #: How byte-level BPE vocabularies of this family split a text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: UTF-8 of white space beyond ASCII; it can join the white space of two segments.
@@ -80,9 +82,10 @@ class SegmentTokenizer:
     def _merge(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the given segments in a row, and where each segment's ids start and end."""
         blank = words.SPACE[data[ends - 1]]  # white space that ends a text: the next segment would change it
+        single = blank | (ends - starts > LONG_SEGMENT)
         # A line feed keeps a text's first word apart from the segment before; its token is left out.
-        opened = ~blank & ~words.SPACE[data[starts]]
-        sizes = np.where(blank, 0, ends - starts) + opened
+        opened = ~single & ~words.SPACE[data[starts]]
+        sizes = np.where(single, 0, ends - starts) + opened
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         source = np.repeat(starts - opened - bounds[:-1], sizes) + np.arange(bounds[-1])
         joined = data[np.maximum(source, 0)]
@@ -91,8 +94,10 @@ class SegmentTokenizer:
         reached = np.concatenate([[0], np.cumsum(self.lengths[ids])])
         at = np.searchsorted(reached, bounds)
         first, last, alone, total = at[:-1] + opened, at[1:].copy(), [ids], len(ids)
-        for k in np.flatnonzero(blank):
-            own = np.array(self.merging.encode_ordinary(data[starts[k] : ends[k]].tobytes().decode()), np.uint32)
+        for k in np.flatnonzero(single):
+            segment = data[starts[k] : ends[k]].tobytes().decode()
+            own = self.merging.encode_ordinary(segment) if len(segment) <= LONG_SEGMENT else self.library.encode(segment, add_special_tokens=False).ids
+            own = np.array(own, np.uint32)
             alone.append(own)
             first[k], last[k] = total, total + len(own)
             total += len(own)
