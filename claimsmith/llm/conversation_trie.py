@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimsmith.llm.storage import Scratch
+from claimsmith.llm.storage import Scratch, stored
 
 #: A word is a run of characters other than blanks and line ends.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -59,6 +59,7 @@ def with_group_openings(turns: DataFrame, group: int = 20, longest: int = 4) ->
     after its own first h turns, where h is the CRC-32 of its id modulo ``longest``.  A
     conversation that is left without turns has one row with position 0.
     """
+    turns = stored(turns)
     ids = turns.groupBy("conv_id").agg(F.max("position").alias("own")).withColumns({
         "head": F.col("conv_id") - F.col("conv_id") % group, "h": F.crc32(F.col("conv_id").cast("string").cast("binary")) % longest})
     openings = turns.where((F.col("conv_id") % group == 0) & (F.col("position") < longest)).select(
