@@ -45,9 +45,10 @@ CAPTURES = "entry string, file string, offset long, length long"
 
 
 class Archive(NamedTuple):
-    """A written archive: its folder, its captures, and each index file with its first entry, in order."""
+    """A written archive: its folder and number of files, its captures, and each index file with its first entry, in order."""
 
     folder: str
+    files: int
     captures: DataFrame
     index: list[tuple[str, str]]
 
@@ -155,7 +156,7 @@ def write_archive(pages: DataFrame, folder: str, captured: datetime | None = Non
 
     captures = scratch.store("captures", with_originals(pages, scratch).select("page_id", "url", "digest", "payload", "refers_to", "refers_url").mapInArrow(write, CAPTURES))
     scratch.drop("digests", "revisits")
-    return Archive(folder, captures, _write_index(captures, folder))
+    return Archive(folder, captures.select("file").distinct().count(), captures, _write_index(captures, folder))
 
 
 def _captures(rows: list[tuple]) -> pa.RecordBatch:
@@ -291,7 +292,8 @@ def read_archive(archive: Archive) -> DataFrame:
                     if record[0]["WARC-Type"] != "warcinfo":
                         yield _page(*record)
 
-    return archive.captures.select("file").distinct().mapInArrow(lambda batches: _batches(pages(batches)), RECORDS)
+    # A file name is a small row but much work, so the names are dealt out by number.
+    return archive.captures.select("file").distinct().repartition(max(1, archive.files), "file").mapInArrow(lambda batches: _batches(pages(batches)), RECORDS)
 
 
 def fetch_records(captures: DataFrame, archive: Archive) -> DataFrame:
@@ -307,7 +309,7 @@ def fetch_records(captures: DataFrame, archive: Archive) -> DataFrame:
                     source, name = store.open_input_file(f"{base}/{file}"), file
                 yield _page(*_read_record(io.BytesIO(gzip.decompress(source.read_at(length, offset)))))
 
-    ordered = captures.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    ordered = captures.select("file", "offset", "length").repartition(max(1, archive.files), "file").sortWithinPartitions("file", "offset")
     return ordered.mapInArrow(lambda batches: _batches(pages(batches)), RECORDS)
 
 
