@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsmith.llm.storage import Scratch
+
 _GNU = {"GPL": ("General Public License", ["1", "2", "3"]), "LGPL": ("Lesser General Public License", ["2.1", "3"]), "AGPL": ("Affero General Public License", ["1", "3"])}
 _CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
                      "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
@@ -92,9 +94,11 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", noti
     spark = files.sparkSession
     rows = files.where(F.col(path).isNotNull()).select(F.col(path).alias("path"), F.col(text).alias("text"))
     wrapped = F.filter(F.split("text", _PARAGRAPH_END), lambda p: p.contains("\n"))
-    lines = rows.where(F.col("text").rlike(_STATEMENT)).select("path", F.explode(F.concat(F.split("text", r"\r?\n"), wrapped)).alias("text")).where(F.col("text").rlike(_STATEMENT))
+    scratch = Scratch(spark)
+    stating = rows.where(F.col("text").rlike(_STATEMENT)).select("path", F.explode(F.concat(F.split("text", r"\r?\n"), wrapped)).alias("text")).where(F.col("text").rlike(_STATEMENT))
+    lines = scratch.store("lines", stating.select("path", "text", F.sha2("text", 256).alias("line")))
     # Most notices are repeated word for word, so each distinct line is compared once.
-    distinct = lines.groupBy("text").agg(F.count("*").alias("uses")).select("text", "uses", F.sha2("text", 256).alias("line"))
+    distinct = scratch.store("distinct", lines.groupBy("line").agg(F.count("*").alias("uses"), F.first("text").alias("text")))
     known = spark.createDataFrame([(name, f"{name} {k}", notice) for name, own in (notices or NOTICES).items() for k, notice in enumerate(own)], "licence string, line string, text string")
     used = distinct.select("uses", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.sum("uses").alias("lines"))
     total = distinct.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("total"))
@@ -105,13 +109,13 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", noti
     cosines = _weights(distinct.select("line", "text"), idf).join(notice_weights, "word").groupBy("line", "licence", "notice", "names").agg(
         F.sum(F.col("weight") * F.col("notice_weight")).alias("score"), F.count_if(F.col("word").rlike(NAMING_WORD)).alias("named"))
     best = cosines.where((F.col("score") >= MIN_COSINE) & (F.col("named") == F.col("names"))).groupBy("line").agg(F.min(F.struct((-F.round("score", 6)).alias("order"), "licence")).alias("best"))
-    matched = distinct.join(best, "line").select("text", "best")
-    stated = lines.join(matched, "text").groupBy("path").agg(F.collect_set("best").alias("all"))
+    matched = scratch.store("matched", best)
+    stated = lines.select("path", "line").join(matched, "line").groupBy("path").agg(F.collect_set("best").alias("all"))
 
     def extended(best: Column) -> Column:
         return F.coalesce(*[F.when(best["licence"] == name, F.arrays_overlap("all.licence", F.array(*map(F.lit, more)))) for name, more in EXTENSIONS.items()], F.lit(False))
 
-    own = stated.select("path", F.array_min(F.filter("all", lambda best: ~extended(best))).alias("best")).select("path", F.col("best.licence").alias("licence"), (-F.col("best.order")).alias("score"))
+    own = scratch.store("own", stated.select("path", F.array_min(F.filter("all", lambda best: ~extended(best))).alias("best")).select("path", F.col("best.licence").alias("licence"), (-F.col("best.order")).alias("score")))
 
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     speaking = own.where(F.col("path").rlike(FOLDER_FILE)).groupBy(folder.alias("folder")).agg(F.min(F.struct((-F.col("score")).alias("order"), "licence")).alias("given"))
