@@ -162,16 +162,17 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, text: str = "text"
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Only the documents that pass, with all their columns; they are filtered where they are read."""
+    """Only the documents that pass, with all their columns.
+
+    Null and empty texts fail; repeated rows all stay or all go.
+    """
     model = documents.sparkSession.sparkContext.broadcast(fit_quality(*labelled_sample(documents, labels, "quality")[:2]))
-    at = documents.columns.index("text")
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in words.chunks(batch.column(at), fold_case=False):
-                yield batch.slice(chunk.first, chunk.texts).filter(pa.array(_judged(chunk, model.value)["kept"]))
+    @F.arrow_udf("boolean")
+    def kept(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0, bool), *(_judged(chunk, model.value)["kept"] for chunk in words.chunks(texts, fold_case=False))]))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return documents.where(kept("text"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
