@@ -20,6 +20,7 @@ retry, which makes the ``foreachBatch`` sinks exactly-once.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -50,13 +51,31 @@ DEFAULT_FILES_PER_TRIGGER: int | None = None
 # Views refreshed side by side.
 VIEW_THREADS = 4
 
+WHOLE_NUMBER = "^-?[0-9]+$"
 DIMENSIONS = {"dim_customer": "customers", "dim_policy": "policies", "dim_vehicle": "vehicles"}
+#: Tables streamed from the cleaned ones, each with the feed it follows.
+GOLD_STREAMS = DIMENSIONS | {"fact_claims": "claims", "gold_customer_history_scd2": "customers"}
 FACT_CLUSTER = ["claim_status", "claim_year"]
 VIEWS = (
     "gold_base_mv", "kpi_claims_by_status_mv", "kpi_customers_by_state_mv", "kpi_policy_status_summary_mv",
     "kpi_premium_by_risk_category_mv", "high_claim_outliers_mv", "repeat_claims_mv", "policy_kpi_mv",
     "settlement_rate_kpi_mv", "high_risk_customers_kpi_mv", "gold_customer_masked",
 )
+#: How each view is computed and clustered.
+VIEW_PLANS = {
+    "kpi_claims_by_status_mv": (kpis.claims_by_status, "claim_status"),
+    "kpi_customers_by_state_mv": (kpis.customers_by_state, "customer_state"),
+    "kpi_policy_status_summary_mv": (kpis.policy_status_summary, "policy_status"),
+    "kpi_premium_by_risk_category_mv": (kpis.premium_by_risk_category, "risk_category"),
+    "high_claim_outliers_mv": (kpis.claim_outliers, "outlier_category"),
+    "repeat_claims_mv": (kpis.repeat_claims, "customer_id"),
+    "policy_kpi_mv": (kpis.policy_claim_ratio, "policy_id"),
+    "settlement_rate_kpi_mv": (kpis.settlement_rate, "metric"),
+    "high_risk_customers_kpi_mv": (kpis.high_risk_customers, "customer_id"),
+    "gold_customer_masked": (masked.masked_customers, "customer_id"),
+}
+#: Views that read the stored base view in place of the fact.
+BASE_VIEWS = ("high_claim_outliers_mv", "policy_kpi_mv")
 APPENDED = (
     "silver_claims", "silver_customers", "silver_fnol", "silver_payments", "silver_policies", "silver_vehicles",
     "dim_customer", "dim_policy", "dim_vehicle", "fact_claims", "gold_customer_history_scd2",
@@ -69,6 +88,8 @@ class FeedSource:
 
     path: str
     glob: str | None = None
+    #: Keys are text, as in the raw tables of the landing zone: whole numbers are read as such, other text as NULL.
+    text_keys: bool = False
 
     @property
     def files(self) -> str:
@@ -93,6 +114,7 @@ class Pipeline:
         self.wh = Warehouse(spark, root)
         self.max_files = max_files_per_trigger
         self._schemas: dict[str, StructType] = {}
+        self._lookup: str | None = None
 
     # Schemas -------------------------------------------------------------
 
@@ -107,7 +129,7 @@ class Pipeline:
         key = f"silver_{feed}"
         if key not in self._schemas:
             empty = self.spark.createDataFrame([], self.raw_schema(feed))
-            self._schemas[key] = conform(empty, feed).schema
+            self._schemas[key] = conform(self._with_keys(empty, feed), feed).schema
         return self._schemas[key]
 
     # Streams -------------------------------------------------------------
@@ -119,7 +141,13 @@ class Pipeline:
             reader = reader.option("recursiveFileLookup", "true")
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)
-        return reader.parquet(src.files)
+        return self._with_keys(reader.parquet(src.files), feed)
+
+    def _with_keys(self, raw: DataFrame, feed: str) -> DataFrame:
+        if not self.sources[feed].text_keys:
+            return raw
+        keys = {FEEDS[feed].key, *FEEDS[feed].required}
+        return raw.withColumns({k: F.when(F.col(k).rlike(WHOLE_NUMBER), F.col(k).try_cast("bigint")) for k in keys})
 
     def _table_stream(self, name: str, schema: StructType) -> DataFrame:
         reader = self.spark.readStream.schema(_with_batch(schema))
@@ -192,8 +220,8 @@ class Pipeline:
         report.coalesce(1).write.mode("overwrite").parquet(
             f"{self.wh.path('silver_quality_log')}/feed={feed}/{BATCH}={batch_id}")
 
-    def run_cleaned(self) -> None:
-        queries = [self._start(self._raw_stream(f), FEEDS[f].silver, self._clean_batch(f)) for f in FEEDS]
+    def run_cleaned(self, feeds: Iterable[str] = tuple(FEEDS)) -> None:
+        queries = [self._start(self._raw_stream(f), FEEDS[f].silver, self._clean_batch(f)) for f in feeds]
         self._await(queries)
 
     # Layer 2: dimensions, fact, history ----------------------------------
@@ -213,9 +241,9 @@ class Pipeline:
         policies = self.wh.read("silver_policies", self.silver_schema("policies"))
         customers = self.wh.read("silver_customers", self.silver_schema("customers"))
         snapshot = policy_lookup(policies, customers, hot_customers=hot_keys(policies, "customer_id"))
-        name = f"fact_lookup/run={uuid.uuid4().hex[:12]}"
-        self.wh.replace(name, snapshot)
-        return self.wh.read(name)
+        self._lookup = f"fact_lookup/run={uuid.uuid4().hex[:12]}"
+        self.wh.replace(self._lookup, snapshot)
+        return self.wh.read(self._lookup)
 
     def _fact_batch(self):
         state: dict[str, DataFrame] = {}
@@ -255,39 +283,35 @@ class Pipeline:
     def run_snapshots(self) -> None:
         self._await([self._start(self._raw_stream("policies"), "current_policy_snapshot", self._snapshot_batch())])
 
-    def run_gold_streams(self) -> None:
+    def run_gold_streams(self, names: Iterable[str] = GOLD_STREAMS) -> None:
         queries = []
-        for dim, feed in DIMENSIONS.items():
-            src = self._table_stream(FEEDS[feed].silver, self.silver_schema(feed))
-            queries.append(self._start(src, dim, self._copy_batch(dim, FEEDS[feed].key)))
-        claims = self._table_stream("silver_claims", self.silver_schema("claims"))
-        queries.append(self._start(claims, "fact_claims", self._fact_batch()))
-        customers = self._table_stream("silver_customers", self.silver_schema("customers"))
-        queries.append(self._start(customers, "gold_customer_history_scd2", self._history_batch()))
+        for name in names:
+            feed = GOLD_STREAMS[name]
+            if name in DIMENSIONS:
+                handler = self._copy_batch(name, FEEDS[feed].key)
+            else:
+                handler = self._fact_batch() if name == "fact_claims" else self._history_batch()
+            queries.append(self._start(self._table_stream(FEEDS[feed].silver, self.silver_schema(feed)), name, handler))
         self._await(queries)
+        if self._lookup:
+            self.wh.remove(self._lookup)
+            self._lookup = None
 
     # Layer 3: views --------------------------------------------------------
 
     def fact(self) -> DataFrame:
         return current_fact(self.wh)
 
-    def refresh_views(self) -> None:
-        self.wh.replace("gold_base_mv", clustered(self.fact(), ["claim_status"]))
-        fact = self.fact()
-        base = self.wh.read("gold_base_mv")
-        dim_customer = self.wh.read("dim_customer")
-        views = {
-            "kpi_claims_by_status_mv": (kpis.claims_by_status(fact), ["claim_status"]),
-            "kpi_customers_by_state_mv": (kpis.customers_by_state(fact), ["customer_state"]),
-            "kpi_policy_status_summary_mv": (kpis.policy_status_summary(fact), ["policy_status"]),
-            "kpi_premium_by_risk_category_mv": (kpis.premium_by_risk_category(fact), ["risk_category"]),
-            "high_claim_outliers_mv": (kpis.claim_outliers(base), ["outlier_category"]),
-            "repeat_claims_mv": (kpis.repeat_claims(fact), ["customer_id"]),
-            "policy_kpi_mv": (kpis.policy_claim_ratio(base), ["policy_id"]),
-            "settlement_rate_kpi_mv": (kpis.settlement_rate(fact), ["metric"]),
-            "high_risk_customers_kpi_mv": (kpis.high_risk_customers(fact), ["customer_id"]),
-            "gold_customer_masked": (masked.masked_customers(dim_customer), ["customer_id"]),
-        }
+    def refresh_views(self, names: Iterable[str] = VIEWS) -> None:
+        """Compute the named views anew from the stored fact and the customer dimension."""
+        names = set(names)
+        if names & {"gold_base_mv", *BASE_VIEWS}:
+            self.wh.replace("gold_base_mv", clustered(self.fact(), ["claim_status"]))
+        views = {}
+        for name in names - {"gold_base_mv"}:
+            build, key = VIEW_PLANS[name]
+            source = self.wh.read("dim_customer") if name == "gold_customer_masked" else self.wh.read("gold_base_mv") if name in BASE_VIEWS else self.fact()
+            views[name] = (build(source), [key])
         # The views are independent of each other: submit their jobs from a few
         # threads so small KPI jobs run side by side instead of one after another.
         with ThreadPoolExecutor(max_workers=VIEW_THREADS) as pool:
@@ -302,6 +326,24 @@ class Pipeline:
         self.run_gold_streams()
         self.refresh_views()
 
+    def run_for(self, name: str) -> DataFrame:
+        """Bring one dataset up to date with the layers it needs, and return its stored rows."""
+        if name in VIEWS:
+            source = "dim_customer" if name == "gold_customer_masked" else "fact_claims"
+        else:
+            source = name
+        if name == "current_policy_snapshot":
+            self.run_snapshots()
+            return self.policy_snapshot().read().drop("file_name", "line_no")
+        cleaned = {FEEDS[f].silver: f for f in FEEDS}
+        feeds = [cleaned[name]] if name in cleaned else ["claims", "policies", "customers"] if source == "fact_claims" else [GOLD_STREAMS[source]]
+        self.run_cleaned(feeds)
+        if source in GOLD_STREAMS:
+            self.run_gold_streams([source])
+        if name in VIEWS:
+            self.refresh_views([name])
+        return self.customer_history().read() if name == "gold_customer_history_scd2" else self.wh.read(name)
+
     def quality_report(self) -> DataFrame:
         log = self.wh.read("silver_quality_log").drop("feed")
         return log.groupBy("table_name", "rule").agg(

@@ -85,5 +85,11 @@ class Warehouse:
         """Replace a view whole (the view must not be an input of ``df``)."""
         df.write.mode("overwrite").parquet(self.path(name))
 
+    def remove(self, name: str) -> None:
+        """Delete a table that this run wrote and no other step reads any more."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
     def count(self, name: str) -> int:
         return self.read(name).count() if self.exists(name) else 0
