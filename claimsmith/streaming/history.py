@@ -63,6 +63,13 @@ class KeyedLogTable:
          .partitionBy(BUCKET)
          .parquet(self.wh.path(self.name)))
 
+    def erase(self, keys: DataFrame) -> None:
+        """Delete all rows of the given keys from the change log and the table."""
+        log = self.wh.spark.read.parquet(self.wh.path(self.log_name))
+        self.wh.replace(self.log_name, log.join(keys, self.keys, "left_anti"), [BATCH, BUCKET])
+        table = self.wh.spark.read.parquet(self.wh.path(self.name))
+        self.wh.replace(self.name, table.join(keys, self.keys, "left_anti"), [BUCKET])
+
     def read(self) -> DataFrame:
         return self.wh.read(self.name).drop(BUCKET)
 
