@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsmith.sources.feeds import FEEDS, read_feed
-from claimsmith.streaming.pipeline import ERASED, ERASED_SCHEMA, FeedSource, Pipeline, feed_sources
+from claimsmith.streaming.pipeline import ERASED, FeedSource, Pipeline, feed_sources
 from claimsmith.streaming.repair import REPAIRS
 from claimsmith.streaming.store import Warehouse, new_run_root
 
@@ -47,9 +47,9 @@ def erase(job: Pipeline, customers: DataFrame) -> DataFrame:
     """
     wh = job.wh
     name = f"{ERASED}_now"
-    wh.replace(name, customers.select(F.col("customer_id").cast("long")).distinct())
+    wh.replace(name, customers.select("customer_id").distinct())
     keys = wh.read(name)
-    wh.replace(ERASED, wh.read(ERASED, ERASED_SCHEMA).unionByName(keys).distinct())
+    wh.replace(ERASED, wh.read(ERASED, keys.schema).unionByName(keys).distinct())
     erased = {}
     for dataset in (*DELETED, *BLANKED):
         rows = _stored(job, dataset).join(keys, "customer_id", "left_semi")

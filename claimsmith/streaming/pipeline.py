@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from claimsmith.operators.layout import clustered
 from claimsmith.operators.lookup import hot_keys
@@ -53,7 +53,6 @@ VIEW_THREADS = 4
 
 #: Ids of customers whose data was erased; their rows stay out of every later load.
 ERASED = "erased_customers"
-ERASED_SCHEMA = StructType([StructField("customer_id", LongType())])
 WHOLE_NUMBER = "^-?[0-9]+$"
 DIMENSIONS = {"dim_customer": "customers", "dim_policy": "policies", "dim_vehicle": "vehicles"}
 #: Tables streamed from the cleaned ones, each with the feed it follows.
@@ -203,8 +202,8 @@ class Pipeline:
         schema = self.silver_schema(feed)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if feed == "customers":
-                batch = batch.join(self.wh.read(ERASED, ERASED_SCHEMA), spec.key, "left_anti")
+            if feed == "customers" and self.wh.exists(ERASED):
+                batch = batch.join(self.wh.read(ERASED), spec.key, "left_anti")
             winners = winning_rows(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 stored = self.wh.read_before(table, batch_id, schema)
