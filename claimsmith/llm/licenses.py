@@ -96,9 +96,10 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", noti
     wrapped = F.filter(F.split("text", _PARAGRAPH_END), lambda p: p.contains("\n"))
     scratch = Scratch(spark)
     stating = rows.where(F.col("text").rlike(_STATEMENT)).select("path", F.explode(F.concat(F.split("text", r"\r?\n"), wrapped)).alias("text")).where(F.col("text").rlike(_STATEMENT))
-    lines = scratch.store("lines", stating.select("path", "text", F.sha2("text", 256).alias("line")))
+    lines = scratch.store("lines", stating.select("path", "text", F.sha2("text", 256).alias("digest")))
     # Most notices are repeated word for word, so each distinct line is compared once.
-    distinct = scratch.store("distinct", lines.groupBy("line").agg(F.count("*").alias("uses"), F.first("text").alias("text")))
+    # The joins on words carry its number, which is a fraction of the size of a digest.
+    distinct = scratch.store("distinct", lines.groupBy("digest").agg(F.count("*").alias("uses"), F.first("text").alias("text")).withColumn("line", F.monotonically_increasing_id()))
     known = spark.createDataFrame([(name, f"{name} {k}", notice) for name, own in (notices or NOTICES).items() for k, notice in enumerate(own)], "licence string, line string, text string")
     used = distinct.select("uses", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).groupBy("word").agg(F.sum("uses").alias("lines"))
     total = distinct.agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("total"))
@@ -106,11 +107,12 @@ def file_licences(files: DataFrame, path: str = "path", text: str = "text", noti
     idf = vocabulary.join(used, "word", "left").join(F.broadcast(total)).select("word", (1 + F.log((1 + F.col("total")) / (1 + F.coalesce("lines", F.lit(0))))).alias("idf"))
     names = F.size(F.filter(F.array_distinct(_words(F.col("text"))), lambda w: w.rlike(NAMING_WORD))).alias("names")
     notice_weights = _weights(known.select("line", "text"), idf).join(known.select("line", "licence", names), "line").select("word", "licence", "names", F.col("line").alias("notice"), F.col("weight").alias("notice_weight"))
-    cosines = _weights(distinct.select("line", "text"), idf).join(notice_weights, "word").groupBy("line", "licence", "notice", "names").agg(
+    # The notices are arguments of this function, so their words are few whatever the files hold.
+    cosines = _weights(distinct.select("line", "text"), idf).join(F.broadcast(notice_weights), "word").groupBy("line", "licence", "notice", "names").agg(
         F.sum(F.col("weight") * F.col("notice_weight")).alias("score"), F.count_if(F.col("word").rlike(NAMING_WORD)).alias("named"))
     best = cosines.where((F.col("score") >= MIN_COSINE) & (F.col("named") == F.col("names"))).groupBy("line").agg(F.min(F.struct((-F.round("score", 6)).alias("order"), "licence")).alias("best"))
-    matched = scratch.store("matched", best)
-    stated = lines.select("path", "line").join(matched, "line").groupBy("path").agg(F.collect_set("best").alias("all"))
+    matched = scratch.store("matched", distinct.select("line", "digest").join(best, "line").select("digest", "best"))
+    stated = lines.select("path", "digest").join(matched, "digest").groupBy("path").agg(F.collect_set("best").alias("all"))
 
     def extended(best: Column) -> Column:
         return F.coalesce(*[F.when(best["licence"] == name, F.arrays_overlap("all.licence", F.array(*map(F.lit, more)))) for name, more in EXTENSIONS.items()], F.lit(False))
