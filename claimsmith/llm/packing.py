@@ -23,9 +23,12 @@ from claimsmith.llm.tokens import segment_tokenizer, vocabulary_path
 
 #: The token that closes each document.
 END_ID = 0
-#: Rounds of the multiplicative weights, and the share of a combination's bottleneck demand met in one round.
-ROUNDS = 250
-STEP = 0.5
+#: Share of its scarcest length's demand that one use of a combination covers, and how far from the best price it may be.
+STEP, SLACK = 0.5, 0.01
+#: Exponent of a length in its first price: over 1, so that long pieces, which are hard to place, go first.
+LONG_FIRST = 1.05
+#: A length counts as covered once at most this share of its demand is left.
+COVERED = 1e-9
 #: Pieces of one length that one task numbers, about.
 PIECES_PER_SHARD = 100_000
 
@@ -33,45 +36,50 @@ PIECES_PER_SHARD = 100_000
 Filling = tuple[tuple[int, int], ...]
 
 
-def best_combination(prices: np.ndarray) -> np.ndarray:
-    """Copies of each length that fit a sequence and have the highest total price (unbounded knapsack).
+def best_fills(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every room up to ``capacity``: the highest total price that fits, the last length of that choice, and the room before it.
 
-    ``prices[k]`` belongs to length ``k``; its last index is the capacity.  Unpriced lengths are not used.
+    An unbounded knapsack over the rising ``lengths``.  A last length of 0 marks rooms that hold nothing.
     """
-    capacity = len(prices) - 1
-    best, taken = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
+    value = np.zeros(capacity + 1)
+    last, before = np.zeros(capacity + 1, np.int64), np.zeros(capacity + 1, np.int64)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), "right")
     for room in range(1, capacity + 1):
-        values = best[room - 1 :: -1] + prices[1 : room + 1] if room > 1 else best[:1] + prices[1:2]
-        choice = int(np.argmax(values))
-        if values[choice] > best[room - 1]:
-            best[room], taken[room] = values[choice], choice + 1
-        else:
-            best[room] = best[room - 1]
-    copies, room = np.zeros(capacity + 1, np.int64), capacity
-    while room > 0:
-        if taken[room] and best[room] > best[room - 1]:
-            copies[taken[room]] += 1
-            room -= taken[room]
-        else:
-            room -= 1
-    return copies
-
-
-def _fractional(demand: np.ndarray) -> dict[Filling, float]:
-    """Near-optimal fractional use of combinations: uncovered lengths become dearer round by round."""
-    wanted = np.flatnonzero(demand)
-    covered, used = np.zeros(len(demand)), {}
-    for _ in range(ROUNDS):
-        prices = np.zeros(len(demand))
-        prices[wanted] = wanted * np.exp(-covered[wanted] / demand[wanted]) * (covered[wanted] < demand[wanted])
-        copies = best_combination(prices)
-        lengths = np.flatnonzero(copies)
-        if not len(lengths):
-            break
-        amount = STEP * float(np.min(demand[lengths] / copies[lengths]))
-        covered[lengths] += amount * copies[lengths]
-        filling = tuple((int(k), int(copies[k])) for k in lengths)
-        used[filling] = used.get(filling, 0.0) + amount
+        value[room], last[room], before[room] = value[room - 1], last[room - 1], before[room - 1]
+        if fitting[room]:
+            own = lengths[: fitting[room]]
+            totals = value[room - own] + prices[: fitting[room]]
+            choice = int(np.argmax(totals))
+            if totals[choice] > value[room]:
+                value[room], last[room], before[room] = totals[choice], own[choice], room - own[choice]
+    return value, last, before
+
+
+def covering_program(demand: np.ndarray) -> dict[Filling, float]:
+    """Fractional use of combinations that covers the whole demand with nearly as few sequences as possible.
+
+    Lengths get cheaper as they are covered, and every combination within ``SLACK`` of the
+    dearest one is used.  Each use covers the share ``STEP`` of some length, or all its rest,
+    so there are at most ``1 / STEP`` uses per distinct length, however many pieces there are.
+    """
+    capacity = len(demand) - 1
+    left, used = demand.astype(float), {}
+    while len(wanted := np.flatnonzero(left > COVERED * demand)):
+        prices = (wanted / capacity) ** LONG_FIRST * np.exp(left[wanted] / demand[wanted] - 1)
+        value, last, before = best_fills(wanted, prices, capacity)
+        near_best = prices + value[capacity - wanted] >= (1 - SLACK) * value[capacity]
+        for length in wanted[near_best][::-1].tolist():
+            copies, room = {length: 1}, capacity - length
+            while last[room]:
+                copies[int(last[room])] = copies.get(int(last[room]), 0) + 1
+                room = before[room]
+            if any(left[k] <= COVERED * demand[k] for k in copies):
+                continue
+            amount = min(min(left[k], STEP * demand[k]) / n for k, n in copies.items())
+            for k, n in copies.items():
+                left[k] -= amount * n
+            filling = tuple(sorted(copies.items(), reverse=True))
+            used[filling] = used.get(filling, 0.0) + float(amount)
     return used
 
 
@@ -121,8 +129,8 @@ def plan_sequences(demand: np.ndarray) -> list[tuple[Filling, int]]:
     ``demand[k]`` is the number of pieces of length ``k``; the last index is the capacity.
     """
     left, plan = demand.astype(np.int64).copy(), []
-    for filling, amount in sorted(_fractional(left).items(), key=lambda x: -x[1]):
-        count = min(int(amount + 1e-9), *(int(left[length]) // copies for length, copies in filling))
+    for filling, amount in sorted(covering_program(left).items(), key=lambda x: -x[1]):
+        count = min(int(amount + 1e-6), *(int(left[length]) // copies for length, copies in filling))
         if count:
             plan.append((filling, count))
             for length, copies in filling:
