@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimsmith.operators.as_of_join import as_of_join
 from claimsmith.plans.cleaning import clean
 from claimsmith.plans.history import customer_history_scd2_full, policy_history_scd2
 from claimsmith.sources.feeds import read_feed
@@ -18,30 +19,18 @@ from claimsmith.sources.feeds import read_feed
 DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
 
-def _valid_at(instant: str, key: str) -> Column:
-    """Join condition: the version of ``h`` that holds for the row of ``t`` at its ``instant``."""
-    at = F.col(f"t.{instant}")
-    return ((F.col(f"t.{key}") == F.col(f"h.{key}")) & (F.col("h.valid_from") <= at)
-            & (F.col("h.valid_to").isNull() | (F.col("h.valid_to") > at)))
-
-
 def known_at_landing(moments: DataFrame, policies: DataFrame, customers: DataFrame) -> DataFrame:
     """Policy and customer attributes per distinct (policy_id, landed_at) of ``moments``.
 
     ``policies`` and ``customers`` are type-2 histories.  Columns stay NULL where no version was valid yet.
     """
-    with_policy = moments.distinct().alias("t").join(policies.alias("h"), _valid_at("landed_at", "policy_id"), "left").select(
-        "t.policy_id", "t.landed_at", "h.customer_id",
-        F.col("h.premium_amount_clean").alias("premium_amount"),
-        F.col("h.status").alias("policy_status"),
-    )
+    with_policy = as_of_join(
+        moments.distinct(), policies, "policy_id", "landed_at", "valid_from", ["customer_id", "premium_amount_clean", "status"],
+    ).withColumnsRenamed({"premium_amount_clean": "premium_amount", "status": "policy_status"})
     holders = with_policy.select("customer_id", "landed_at").filter(F.col("customer_id").isNotNull()).distinct()
-    with_customer = holders.alias("t").join(customers.alias("h"), _valid_at("landed_at", "customer_id")).select(
-        "t.customer_id", "t.landed_at", "h.risk_category",
-        F.col("h.name_clean").alias("customer_name"),
-        F.col("h.city_clean").alias("city"),
-        F.col("h.state_clean").alias("customer_state"),
-    )
+    with_customer = as_of_join(
+        holders, customers, "customer_id", "landed_at", "valid_from", ["risk_category", "name_clean", "city_clean", "state_clean"],
+    ).withColumnsRenamed({"name_clean": "customer_name", "city_clean": "city", "state_clean": "customer_state"})
     return with_policy.join(with_customer, ["customer_id", "landed_at"], "left")
 
 
