@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from claimsmith.llm import words
 from claimsmith.llm.graph import components
-from claimsmith.llm.storage import stored
+from claimsmith.llm.storage import small_batches, stored
 
 #: Counters of the frequency sketch.  They order n-grams; no result depends on them.
 COUNTERS = 1 << 21
@@ -43,13 +43,13 @@ def frequency_classes(documents: DataFrame, n: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+        total = np.zeros(COUNTERS, np.uint32)
         for batch in batches:
             for chunk in words.chunks(batch.column(0)):
-                total += np.bincount(_counter(words.shingles(chunk, n)[0]), minlength=COUNTERS)
+                np.add.at(total, _counter(words.shingles(chunk, n)[0]), np.uint32(1))
         for block, part in enumerate(np.split(total, _BLOCKS)):
             if part.any():
-                yield pa.record_batch({"block": pa.array([block]), "counts": pa.array([part.astype(np.uint32).tobytes()])})
+                yield pa.record_batch({"block": pa.array([block]), "counts": pa.array([part.tobytes()])})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -151,8 +151,11 @@ def similarity_classes(documents: DataFrame, text: str = "text", doc_id: str = "
 
 def _grouped(documents: DataFrame, text: str, doc_id: str, n: int, percent: int) -> DataFrame:
     """Each row's ``id``, ``text_hash``, ``size``, group (``component``, null for a text without words) and the group's smallest id."""
-    spark: SparkSession = documents.sparkSession
-    rows = documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
+    with small_batches(documents.sparkSession):
+        return _groups(documents.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")), n, percent)
+
+
+def _groups(rows: DataFrame, n: int, percent: int) -> DataFrame:
     signed = stored(_signatures(rows, n, percent))
     bits = [f"bits{k}" for k in range(_BITS)]
     filled = signed.where("size > 0")

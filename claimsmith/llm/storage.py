@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,23 @@ def stored(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+#: How much text Spark hands to a Python worker at once: by default up to 10,000 rows or 64 MB, several times over in memory.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs started inside pass texts to Python in small batches; afterwards the session is as before."""
+    before = {name: spark.conf.get(name) for name in _SMALL_BATCHES}
+    try:
+        for name, value in _SMALL_BATCHES.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 class Scratch:
     """Named tables of one run in a folder of their own; each can be dropped once no later step reads it."""
 
