@@ -1,44 +1,131 @@
-"""Bounded samples of labelled documents, and score calibration, for the trained classifiers."""
+"""Fit the trained classifiers on all labelled documents, and turn their scores into probabilities.
+
+No task and no driver ever holds all labelled texts.  They are dealt into groups by a
+hash of their id; a model is trained on each group from the same start, and the models are
+averaged.  A fifth of the labelled texts is kept from training and calibrates the scores.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled rows of each class that a classifier is fitted on.
-SAMPLE_PER_CLASS = 3000
-#: Longer labelled texts are not used for fitting; this bounds the sample in bytes.  Scoring has no such limit.
-LONGEST_SAMPLE = 20_000
+from claimsmith.llm.storage import Scratch
+
+#: Text of a group, in bytes; this bounds the memory of a task that trains.
+GROUP_BYTES = 8 << 20
+#: Vectors are added up in blocks of so many numbers, so that no task adds up all of them.
+_BLOCK = 1 << 15
+_BLOCKS = "block long, numbers binary"
+
+
+def _in_blocks(vector: np.ndarray) -> dict[str, pa.Array]:
+    """The numbered blocks of a vector that hold anything but zeros."""
+    filled = {k: part.tobytes() for k in range(-(-len(vector) // _BLOCK)) if (part := vector[k * _BLOCK : (k + 1) * _BLOCK].astype(np.float64)).any()}
+    return {"block": pa.array(filled.keys(), pa.int64()), "numbers": pa.array(filled.values(), pa.binary())}
+
+
+def _total(blocks: DataFrame, size: int) -> np.ndarray:
+    """The sum of all vectors whose blocks are given."""
+
+    def add(table: pa.Table) -> pa.Table:
+        # Added in a fixed order, so that rounding does not depend on which task ended first.
+        parts = sorted(table["numbers"].to_pylist())
+        return pa.table({"block": table["block"][:1], "numbers": pa.array([sum(np.frombuffer(part) for part in parts).tobytes()], pa.binary())})
+
+    out = np.zeros(size)
+    for row in blocks.groupBy("block").applyInArrow(add, _BLOCKS).collect():
+        out[row.block * _BLOCK : (row.block + 1) * _BLOCK] = np.frombuffer(row.numbers)
+    return out
+
+
+@dataclass(frozen=True)
+class LabelledTexts:
+    """Stored rows (doc_id, text, lang, label, calibrates) and how many other rows than calibrating ones each class has."""
 
+    rows: DataFrame
+    others: int
+    marked: int
+    groups: int
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, per_class: int = SAMPLE_PER_CLASS) -> tuple[pa.Array, np.ndarray, list[str]]:
-    """Texts, labels (0 or 1) and languages of up to ``per_class`` rows of each class, picked by a hash of their id."""
-    named = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label")).distinct()
-    by_hash = F.xxhash64("doc_id")
-    picked = [named.where(F.col("label") == k).orderBy(by_hash, "doc_id").limit(per_class) for k in (0, 1)]
+    def total(self, vector: Callable[[pa.Array, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        """The sum of ``vector(texts, labels)`` over all training rows."""
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own = np.zeros(size)
+            for batch in batches:
+                own += vector(batch.column(0), batch.column(1).to_numpy(zero_copy_only=False))
+            yield pa.record_batch(_in_blocks(own))
+
+        return _total(self.rows.where("not calibrates").select("text", "label").mapInArrow(add, _BLOCKS), size)
+
+    def average(self, train: Callable[[pa.Array, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        """The mean of ``train(texts, labels)`` over the groups of training rows."""
+
+        def fit(group: pa.Table) -> pa.Table:
+            group = group.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("label", "ascending")])
+            return pa.table(_in_blocks(train(group["text"].combine_chunks(), group["label"].to_numpy())))
+
+        group = F.pmod(F.xxhash64(F.lit("group"), "doc_id"), F.lit(self.groups))
+        rows = self.rows.where("not calibrates").select("doc_id", "text", "label", group.alias("group"))
+        return _total(rows.groupBy("group").applyInArrow(fit, _BLOCKS), size) / self.groups
+
+    def judged(self, raw: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Raw scores of the calibrating rows to two places, with label, language and number of rows of each."""
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                scores = np.round(np.clip(raw(batch.column(0)), -30, 30), 2)
+                yield pa.record_batch({"score": pa.array(scores, pa.float64()), "label": batch.column(1), "lang": batch.column(2)})
+
+        scored = self.rows.where("calibrates").select("text", "label", F.coalesce("lang", F.lit("")).alias("lang"))
+        found = scored.mapInArrow(score, "score double, label double, lang string").groupBy("score", "label", "lang").count().toArrow()
+        found = found.sort_by([(name, "ascending") for name in ("score", "label", "lang")])
+        return tuple(found[name].to_numpy() for name in ("score", "label", "lang", "count"))
+
+
+@contextmanager
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> Iterator[LabelledTexts]:
+    """All texts with a label of 0 or 1, stored until the block ends."""
+    named = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("double").alias("label")).distinct()
     language = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
-    texts = documents.select("doc_id", "text", language.alias("lang")).where(F.length("text").between(1, LONGEST_SAMPLE))
-    rows = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    return rows["text"].combine_chunks(), rows["label"].to_numpy().astype(np.float64), rows["lang"].to_pylist()
+    texts = documents.select("doc_id", "text", language.alias("lang")).where(F.length("text") > 0)
+    scratch = Scratch(documents.sparkSession)
+    rows = scratch.store("labelled", texts.join(named, "doc_id").withColumn("calibrates", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0))
+    try:
+        size = rows.where("not calibrates").agg(
+            F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+        yield LabelledTexts(rows, size[0], size[1], -(-size[2] // GROUP_BYTES))
+    finally:
+        scratch.drop("labelled")
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and shift that turn raw scores into probabilities (Platt scaling by Newton's method, held near slope 1)."""
+def calibration(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray | None = None) -> tuple[float, float]:
+    """Slope and shift that turn raw scores into probabilities (Platt scaling by Newton's method, held near slope 1).
+
+    ``counts`` tells how many texts each score and label stand for, 1 by default.
+    """
     if len(np.unique(labels)) < 2:
         return 1.0, 0.0
     x = np.stack([scores, np.ones_like(scores)], 1)
-    target = np.where(labels > 0, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
+    counts = np.ones_like(scores) if counts is None else counts
+    marked, others = (counts * labels).sum(), (counts * (1 - labels)).sum()
+    target = np.where(labels > 0, (marked + 1) / (marked + 2), 1 / (others + 2))
     fit = np.array([1.0, 0.0])
     for _ in range(50):
         p = sigmoid(x @ fit)
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
-        step = np.linalg.solve(hessian, x.T @ (p - target) + 0.1 * (fit - [1, 0]))
+        hessian = (x * (counts * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2)
+        step = np.linalg.solve(hessian, x.T @ (counts * (p - target)) + 0.1 * (fit - [1, 0]))
         fit -= step / max(1.0, float(np.abs(step).max()))  # short steps, as separable scores overshoot
     return float(fit[0]), float(fit[1])
 

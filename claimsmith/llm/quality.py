@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsmith.llm import words
-from claimsmith.llm.labelled import Adam, calibration, labelled_sample, sigmoid
+from claimsmith.llm.labelled import Adam, calibration, labelled_texts, sigmoid
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -83,6 +83,17 @@ def _features(chunk: words.Chunk) -> list[tuple[np.ndarray, np.ndarray]]:
             (threes.astype(np.int64) + half, chunk.bounds)]
 
 
+def _shares(chunk: words.Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct n-grams: the text, the n-gram, and its share of the text's n-grams of its kind."""
+    entries, shares = [], []
+    for grams, bounds in _features(chunk):
+        sizes = np.diff(bounds)
+        entries.append((np.repeat(np.arange(chunk.texts), sizes) << _BITS) + grams)
+        shares.append(np.repeat(1 / np.maximum(sizes, 1), sizes))
+    found, place = np.unique(np.concatenate(entries), return_inverse=True)
+    return (found >> _BITS).astype(np.int32), (found & ((1 << _BITS) - 1)).astype(np.int32), np.bincount(place, np.concatenate(shares)).astype(np.float32)
+
+
 @dataclass
 class QualityModel:
     weights: np.ndarray
@@ -101,34 +112,38 @@ class QualityModel:
         return sigmoid(self.slope * self.raw(chunk) + self.shift)
 
 
-def fit_quality(texts: pa.Array, labels: np.ndarray) -> QualityModel:
-    """Train on four fifths of the rows and calibrate on the rest; classes weigh the same.
-
-    Without rows of both classes the model accepts every text.
-    """
-    if len(np.unique(labels)) < 2:
-        return QualityModel(np.zeros(1 << _BITS), 5.0)
-    fitted = np.arange(len(labels)) % 5 != 0
+def _trained(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
+    """Weights and, last, the bias that fit the given texts; ``importance`` is that of a text of each class."""
     weights, bias = np.zeros(1 << _BITS), np.zeros(1)
     adam = Adam([weights, bias], 0.5)
-    own, target = texts.filter(pa.array(fitted)), labels[fitted]
-    importance = np.where(target > 0, 0.5 / max(target.sum(), 1), 0.5 / max((1 - target).sum(), 1))
-    chunks = [(c.first, c.texts, _features(c)) for c in words.chunks(own, fold_case=False)]
+    each = importance[labels.astype(np.int64)]
+    chunks = [(labels[c.first : c.first + c.texts], each[c.first : c.first + c.texts], *_shares(c)) for c in words.chunks(texts, fold_case=False)]
     for _ in range(_ROUNDS):
         change, bias_change = 1e-6 * weights, np.zeros(1)
-        for first, count, features in chunks:
-            score = np.full(count, bias[0])
-            for grams, bounds in features:
-                score += _ratio_sum(weights[grams], bounds) / np.maximum(np.diff(bounds), 1)
-            error = (sigmoid(score) - target[first : first + count]) * importance[first : first + count]
+        for target, importance_of, owners, grams, shares in chunks:
+            score = bias[0] + np.bincount(owners, weights[grams] * shares, minlength=len(target))
+            error = (sigmoid(score) - target) * importance_of
             bias_change += error.sum()
-            for grams, bounds in features:
-                sizes = np.diff(bounds)
-                change += np.bincount(grams, np.repeat(error / np.maximum(sizes, 1), sizes), minlength=len(weights))
+            change += np.bincount(grams, error[owners] * shares, minlength=len(weights))
         adam.update([change, bias_change])
-    model = QualityModel(weights, float(bias[0]))
-    held = texts.filter(pa.array(~fitted))
-    model.slope, model.shift = calibration(np.concatenate([model.raw(c) for c in words.chunks(held, fold_case=False)]), labels[~fitted])
+    return np.concatenate([weights, bias])
+
+
+def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Train on four fifths of all labelled documents and calibrate on the rest; classes weigh the same.
+
+    Without rows of both classes the model accepts every text.
+    """
+    with labelled_texts(documents, labels, "quality") as known:
+        if not known.marked or not known.others:
+            return QualityModel(np.zeros(1 << _BITS), 5.0)
+        importance = 0.5 * known.groups / np.array([known.others, known.marked])
+        fit = known.average(lambda texts, good: _trained(texts, good, importance), (1 << _BITS) + 1)
+        model = QualityModel(fit[:-1], float(fit[-1]))
+        trained = documents.sparkSession.sparkContext.broadcast(model)
+        raw, good, _, texts = known.judged(
+            lambda column: np.concatenate([np.zeros(0), *(trained.value.raw(c) for c in words.chunks(column, fold_case=False))]))
+    model.slope, model.shift = calibration(raw, good, texts)
     return model
 
 
@@ -149,7 +164,7 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, text: str = "text"
     and an empty text fails.  Repeated rows give repeated results.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), *(["lang"] if "lang" in documents.columns else []))
-    model = documents.sparkSession.sparkContext.broadcast(fit_quality(*labelled_sample(rows, labels, "quality")[:2]))
+    model = documents.sparkSession.sparkContext.broadcast(fit_quality(rows, labels))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,7 +181,7 @@ def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts fail; repeated rows all stay or all go.
     """
-    model = documents.sparkSession.sparkContext.broadcast(fit_quality(*labelled_sample(documents, labels, "quality")[:2]))
+    model = documents.sparkSession.sparkContext.broadcast(fit_quality(documents, labels))
 
     @F.arrow_udf("boolean")
     def kept(texts: pa.Array) -> pa.Array:

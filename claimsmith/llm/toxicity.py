@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsmith.llm import words
-from claimsmith.llm.labelled import Adam, calibration, labelled_sample, sigmoid
+from claimsmith.llm.labelled import Adam, calibration, labelled_texts, sigmoid
 
 WIDTHS = (1, 2, 3)
 FILTERS = 8
@@ -31,6 +31,8 @@ STEMS = (4, 5)
 _FEWEST_TEXTS = 8
 _EPOCHS = 8
 _BATCH = 128
+#: Steps of an epoch where there are fewer than so many batches, as long as 8 texts are left for each.
+_STEPS = 20
 
 
 def _buckets(chunk: words.Chunk) -> np.ndarray:
@@ -54,6 +56,10 @@ class ToxicityModel:
     #: Score from which a text in a language is flagged; other languages use 0.5.
     thresholds: dict[str, float] = field(default_factory=dict)
 
+    def parameters(self) -> list[np.ndarray]:
+        """The arrays that training changes."""
+        return [self.embeddings, *self.filters, self.output, self.bias]
+
     def strongest(self, buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest response in each text (0 if it has none), and the window that gave it (-1)."""
         texts = len(bounds) - 1
@@ -87,45 +93,48 @@ class ToxicityModel:
         return sigmoid(self.slope * self.raw(texts) + self.shift)
 
 
-def _initial(buckets: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> ToxicityModel:
+def _class_counts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """For each embedding, how many toxic texts and then how many others use it."""
+    rows = (1 + len(STEMS)) << _BITS
+    counts = np.zeros((2, rows))
+    for chunk in _chunks(texts):
+        seen = np.unique(chunk.owners()[:, None] * rows + _buckets(chunk))
+        toxic = labels[chunk.first + seen // rows] > 0
+        counts += [np.bincount(seen[side] % rows, minlength=rows) for side in (toxic, ~toxic)]
+    return counts.ravel()
+
+
+def _initial(counts: np.ndarray, toxic: int, others: int) -> ToxicityModel:
     """Random small weights, with log-odds between the classes as one coordinate for words and one for each kind of stem."""
     random = np.random.default_rng(7)
-    kinds = buckets.shape[1]
-    rows = kinds << _BITS
-    seen = np.unique(owners[:, None] * rows + buckets)
-    word, toxic = seen % rows, labels[seen // rows] > 0
-    positive, negative = (np.bincount(word[side], minlength=rows) for side in (toxic, ~toxic))
-    odds = np.log((positive + 1) / (labels.sum() + 2)) - np.log((negative + 1) / ((1 - labels).sum() + 2))
-    embeddings = random.normal(0, 0.05, (rows, EMBEDDING)).astype(np.float32)
+    kinds = 1 + len(STEMS)
+    positive, negative = counts.reshape(2, -1)
+    odds = np.log((positive + 1) / (toxic + 2)) - np.log((negative + 1) / (others + 2))
+    embeddings = random.normal(0, 0.05, (kinds << _BITS, EMBEDDING)).astype(np.float32)
     for k in range(kinds):
         embeddings[k << _BITS : (k + 1) << _BITS, k] = odds[k << _BITS : (k + 1) << _BITS]
     embeddings[positive + negative < _FEWEST_TEXTS] = 0
     filters = [random.normal(0, 0.2, (w, EMBEDDING, FILTERS)).astype(np.float32) for w in WIDTHS]
     for weights in filters:
-        weights[0, : buckets.shape[1], : FILTERS // 2] += 0.5
+        weights[0, :kinds, : FILTERS // 2] += 0.5
     return ToxicityModel(embeddings, filters, np.full(len(WIDTHS) * FILTERS, 0.1, np.float32), np.full(1, -1, np.float32))
 
 
-def fit_toxicity(texts: pa.Array, labels: np.ndarray, languages: list[str]) -> ToxicityModel:
-    """Train on four fifths of the rows; calibrate scores and language thresholds on the rest.
-
-    Without rows of both classes the model scores every text near 0.
-    """
-    parts = [(c.word_bounds[:-1], c.word_bounds[1:], _buckets(c)) for c in _chunks(texts)]
-    rows = [b[start:end] for starts, ends, b in parts for start, end in zip(starts, ends, strict=True)]
-    fitted = np.flatnonzero(np.arange(len(rows)) % 5 != 0)
-    held = np.flatnonzero(np.arange(len(rows)) % 5 == 0)
-    sizes = np.array([len(r) for r in rows], np.int64)
-    owners = np.repeat(np.arange(len(fitted)), sizes[fitted])
-    model = _initial(np.concatenate([*(rows[i] for i in fitted), np.zeros((0, 1 + len(STEMS)), np.int64)]), owners, labels[fitted])
-    if len(np.unique(labels)) < 2:
-        model.output[:], model.bias[:] = 0, -5
-        return model
+def _train(start: ToxicityModel, texts: pa.Array, labels: np.ndarray) -> list[np.ndarray]:
+    """How the parameters change when the model is trained on the given texts."""
+    parts = list(_chunks(texts))
+    # Only embeddings that the texts use can change, so only these are worked on.
+    used, buckets = np.unique(np.concatenate([_buckets(c) for c in parts]), return_inverse=True)
+    buckets = buckets.reshape(-1, 1 + len(STEMS)).astype(np.int32)
+    sizes = np.concatenate([np.diff(c.word_bounds) for c in parts])
+    rows = np.split(buckets, np.cumsum(sizes)[:-1])
+    model = ToxicityModel(start.embeddings[used], [f.copy() for f in start.filters], start.output.copy(), start.bias.copy())
     common = np.any(model.embeddings != 0, axis=1, keepdims=True)
-    adam = Adam([model.embeddings, *model.filters, model.output, model.bias], 0.01)
+    adam = Adam(model.parameters(), 0.01)
     random = np.random.default_rng(11)
+    steps = max(1, len(rows) // _BATCH, min(_STEPS, len(rows) // 8))
     for _ in range(_EPOCHS):
-        for batch in np.array_split(random.permutation(fitted), max(1, len(fitted) // _BATCH)):
+        for batch in np.array_split(random.permutation(len(rows)), steps):
             buckets, bounds = np.concatenate([rows[i] for i in batch]), np.concatenate([[0], np.cumsum(sizes[batch])])
             values, places = model.strongest(buckets, bounds)
             error = (sigmoid(values @ model.output + model.bias) - labels[batch]).astype(np.float32) / len(batch)
@@ -140,21 +149,48 @@ def fit_toxicity(texts: pa.Array, labels: np.ndarray, languages: list[str]) -> T
                     np.add.at(filter_changes[k][j].T, unit, model.embeddings[word].sum(1) * amount[:, None])
                     np.add.at(embedding_change, word, (model.filters[k][j][:, unit].T * amount[:, None])[:, None])
             adam.update([embedding_change * common, *filter_changes, values.T @ error + 1e-4 * model.output, error.sum(keepdims=True)])
-    check = texts.take(pa.array(held))
-    model.slope, model.shift = calibration(model.raw(check), labels[held])
-    scores, language = model.scores(check), np.array([languages[i] or "" for i in held])
-    for name in np.unique(language):
-        model.thresholds[str(name)] = _threshold(scores[language == name], labels[held][language == name])
+    embeddings = np.zeros_like(start.embeddings)
+    embeddings[used] = model.embeddings - start.embeddings[used]
+    return [embeddings, *[new - old for new, old in zip(model.parameters()[1:], start.parameters()[1:], strict=True)]]
+
+
+def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Train on four fifths of all labelled documents; calibrate scores and language thresholds on the rest.
+
+    Without rows of both classes the model scores every text near 0.
+    """
+    with labelled_texts(documents, labels, "toxic") as known:
+        counts = known.total(_class_counts, 2 * (1 + len(STEMS)) << _BITS) if known.marked and known.others else np.zeros(2 * (1 + len(STEMS)) << _BITS)
+        model = _initial(counts, known.marked, known.others)
+        if not known.marked or not known.others:
+            model.output[:], model.bias[:] = 0, -5
+            return model
+        start = documents.sparkSession.sparkContext.broadcast(model)
+
+        def change(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+            return np.concatenate([part.ravel() for part in _train(start.value, texts, toxic)])
+
+        learnt, at = known.average(change, sum(p.size for p in model.parameters())), 0
+        for parameter in model.parameters():
+            parameter += learnt[at : at + parameter.size].reshape(parameter.shape).astype(np.float32)
+            at += parameter.size
+        trained = documents.sparkSession.sparkContext.broadcast(model)
+        raw, toxic, language, texts = known.judged(lambda column: trained.value.raw(column))
+    model.slope, model.shift = calibration(raw, toxic, texts)
+    scores = sigmoid(model.slope * raw + model.shift)
+    for name in np.unique(language.astype(str)):
+        mine = language == name
+        model.thresholds[str(name)] = _threshold(scores[mine], toxic[mine], texts[mine])
     return model
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
+def _threshold(scores: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> float:
     """The cut with the fewest errors, midway between the scores beside it; 0.5 where it does as well or rows are few."""
-    if len(scores) < 50 or len(np.unique(labels)) < 2:
+    if counts.sum() < 50 or len(np.unique(labels)) < 2:
         return 0.5
     order = np.sort(np.unique(scores))
     cuts = np.concatenate([[0.5], (order[1:] + order[:-1]) / 2])
-    errors = [int(((scores >= cut) != (labels > 0)).sum()) for cut in cuts]
+    errors = [int(counts[(scores >= cut) != (labels > 0)].sum()) for cut in cuts]
     return float(cuts[int(np.argmin(errors))])
 
 
@@ -170,7 +206,7 @@ def toxicity_scores(documents: DataFrame, labels: DataFrame, text: str = "text",
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     language = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), language.alias("lang"))
-    model = documents.sparkSession.sparkContext.broadcast(fit_toxicity(*labelled_sample(rows, labels.where(~held_out), "toxic")))
+    model = documents.sparkSession.sparkContext.broadcast(fit_toxicity(rows, labels.where(~held_out)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 import zlib
 
+import numpy as np
 import pytest
 
-from claimsmith.llm import personal_data, toxicity, url_filter
+from claimsmith.llm import labelled, personal_data, toxicity, url_filter
 
 INSULTS = ["you grotty plonker", "total muppet brain", "shut it numbskull", "grotty numbskull muppet"]
 
@@ -38,6 +39,20 @@ def test_toxicity_without_labels_or_rows(spark):
     assert toxicity.toxicity_scores(documents.limit(0), labels).count() == 0
 
 
+def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
+    """Insults are learnt where all texts are long, also when the texts are dealt into several groups."""
+    monkeypatch.setattr(labelled, "GROUP_BYTES", 2 << 20)
+    dice = random.Random(3)
+    texts = [(k, " ".join([f"w{dice.randrange(400)}" for _ in range(6000)] + [INSULTS[k % len(INSULTS)]] * (k % 2)), k % 2) for k in range(240)]
+    short = [(1000, "w1 w2 " + INSULTS[1]), (1001, "w1 w2 w3 w4")]
+    documents = spark.createDataFrame([(k, text) for k, text, _ in texts] + short, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, toxic) for k, _, toxic in texts], "doc_id long, toxic int")
+    got = {r.doc_id: r.predicted for r in toxicity.toxicity_scores(documents, labels).collect()}
+    assert [got[k] for k in (1000, 1001)] == [1, 0]
+    with labelled.labelled_texts(documents, labels, "toxic") as known:
+        assert known.groups > 1 and known.total(lambda column, marks: np.array([len(marks), marks.sum()]), 2).tolist() == [known.others + known.marked, known.marked]
+
+
 def test_trees_judge_hosts_that_no_label_names(spark):
     dice = random.Random(9)
 
