@@ -23,3 +23,13 @@ def clustered(df: DataFrame, keys: Sequence[str], partitions: int | None = None)
     range_keys = [F.col(k) for k in keys] + [spread]
     ranged = df.repartitionByRange(partitions, *range_keys) if partitions else df.repartitionByRange(*range_keys)
     return ranged.sortWithinPartitions(*keys)
+
+
+def clustered_within(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sort by ``keys`` within each task, without a shuffle.
+
+    Each file then holds a key's rows side by side, which Parquet's page index can skip.
+    Use it for copies of a table that is stored clustered by the same keys, and for keys with a
+    few values, where moving every row would bring little.
+    """
+    return df.sortWithinPartitions(*keys)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from claimsmith.operators.layout import clustered
+from claimsmith.operators.layout import clustered, clustered_within
 from claimsmith.operators.lookup import hot_keys
 from claimsmith.operators.quality import rule_counts
 from claimsmith.plans import kpis, masked
@@ -78,6 +78,8 @@ VIEW_PLANS = {
 }
 #: Views that read the stored base view in place of the fact.
 BASE_VIEWS = ("high_claim_outliers_mv", "policy_kpi_mv")
+#: Views with a row per row of a stored table, which are written without moving rows between tasks.
+SORTED_VIEWS = ("high_claim_outliers_mv", "gold_customer_masked")
 APPENDED = (
     "silver_claims", "silver_customers", "silver_fnol", "silver_payments", "silver_policies", "silver_vehicles",
     "dim_customer", "dim_policy", "dim_vehicle", "fact_claims", "gold_customer_history_scd2",
@@ -310,7 +312,7 @@ class Pipeline:
         """Compute the named views anew from the stored fact and the customer dimension."""
         names = set(names)
         if names & {"gold_base_mv", *BASE_VIEWS}:
-            self.wh.replace("gold_base_mv", clustered(self.fact(), ["claim_status"]))
+            self.wh.replace("gold_base_mv", clustered_within(self.fact(), ["claim_status"]))
         views = {}
         for name in names - {"gold_base_mv"}:
             build, key = VIEW_PLANS[name]
@@ -319,7 +321,8 @@ class Pipeline:
         # The views are independent of each other: submit their jobs from a few
         # threads so small KPI jobs run side by side instead of one after another.
         with ThreadPoolExecutor(max_workers=VIEW_THREADS) as pool:
-            done = [pool.submit(self.wh.replace, name, clustered(df, keys)) for name, (df, keys) in views.items()]
+            done = [pool.submit(self.wh.replace, name, (clustered_within if name in SORTED_VIEWS else clustered)(df, keys))
+                    for name, (df, keys) in views.items()]
             for future in done:
                 future.result()
 

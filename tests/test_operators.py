@@ -3,6 +3,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from claimsmith.operators import layout
 from claimsmith.operators.dedup import first_arrival, last_arrival
 from claimsmith.operators.lookup import hot_keys, hot_keys_of, lookup
 from claimsmith.operators.scd2 import as_of, scd2
@@ -95,3 +96,12 @@ def test_rate_tie_rounds_like_python(spark):
     fact = spark.createDataFrame(rows, "claim_status string")
     got = dict(tuple(r) for r in kpis.settlement_rate(fact).collect())
     assert got["Settlement Rate %"] == 3.12
+
+
+def test_clustered_within_moves_no_rows(spark):
+    rows = spark.range(0, 1000, 1, 4).withColumn("status", F.pmod(F.xxhash64("id"), F.lit(5)))
+    out = layout.clustered_within(rows, ["status"])
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    parts = out.select(F.spark_partition_id().alias("part"), "status").collect()
+    assert all([r.status for r in parts if r.part == k] == sorted(r.status for r in parts if r.part == k) for k in range(4))
+    assert len(parts) == 1000
