@@ -208,10 +208,11 @@ class Pipeline:
                 batch = batch.join(self.wh.read(ERASED), spec.key, "left_anti")
             winners = winning_rows(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                stored = self.wh.read_before(table, batch_id, schema)
-                rows = conform(self._fresh_keys(winners, stored, spec.key), feed)
+                # Nothing is stored before the first micro-batch, so all its keys are new.
+                fresh = self._fresh_keys(winners, self.wh.read_before(table, batch_id, schema), spec.key) if batch_id else winners
+                rows = conform(fresh, feed)
                 obs = Observation(f"{table}_{batch_id}")
-                observed = clustered(rows, [spec.key]).observe(obs, *rule_counts(rows, rules(feed)))
+                observed = clustered_within(rows, [spec.key]).observe(obs, *rule_counts(rows, rules(feed)))
                 self.wh.write_batch(table, batch_id, observed)
                 self._record_quality(feed, batch_id, obs.get)
             finally:
