@@ -112,8 +112,13 @@ class QualityModel:
         return sigmoid(self.slope * self.raw(chunk) + self.shift)
 
 
-def _trained(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> np.ndarray:
-    """Weights and, last, the bias that fit the given texts; ``importance`` is that of a text of each class."""
+def fit_quality(texts: pa.Array, labels: np.ndarray, importance: np.ndarray | None = None) -> QualityModel:
+    """Fit an uncalibrated model on texts in memory.
+
+    ``importance`` is that of a text of class 0 and of class 1; by default both classes weigh the same.
+    """
+    if importance is None:
+        importance = 0.5 / np.maximum([(1 - labels).sum(), labels.sum()], 1)
     weights, bias = np.zeros(1 << _BITS), np.zeros(1)
     adam = Adam([weights, bias], 0.5)
     each = importance[labels.astype(np.int64)]
@@ -126,10 +131,10 @@ def _trained(texts: pa.Array, labels: np.ndarray, importance: np.ndarray) -> np.
             bias_change += error.sum()
             change += np.bincount(grams, error[owners] * shares, minlength=len(weights))
         adam.update([change, bias_change])
-    return np.concatenate([weights, bias])
+    return QualityModel(weights, float(bias[0]))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
+def train_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
     """Train on four fifths of all labelled documents and calibrate on the rest; classes weigh the same.
 
     Without rows of both classes the model accepts every text.
@@ -138,7 +143,12 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> QualityModel:
         if not known.marked or not known.others:
             return QualityModel(np.zeros(1 << _BITS), 5.0)
         importance = 0.5 * known.groups / np.array([known.others, known.marked])
-        fit = known.average(lambda texts, good: _trained(texts, good, importance), (1 << _BITS) + 1)
+
+        def fit_group(texts: pa.Array, good: np.ndarray) -> np.ndarray:
+            own = fit_quality(texts, good, importance)
+            return np.append(own.weights, own.bias)
+
+        fit = known.average(fit_group, (1 << _BITS) + 1)
         model = QualityModel(fit[:-1], float(fit[-1]))
         trained = documents.sparkSession.sparkContext.broadcast(model)
         raw, good, _, texts = known.judged(
@@ -164,7 +174,7 @@ def quality_verdicts(documents: DataFrame, labels: DataFrame, text: str = "text"
     and an empty text fails.  Repeated rows give repeated results.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), *(["lang"] if "lang" in documents.columns else []))
-    model = documents.sparkSession.sparkContext.broadcast(fit_quality(rows, labels))
+    model = documents.sparkSession.sparkContext.broadcast(train_quality(rows, labels))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -181,7 +191,7 @@ def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     Null and empty texts fail; repeated rows all stay or all go.
     """
-    model = documents.sparkSession.sparkContext.broadcast(fit_quality(documents, labels))
+    model = documents.sparkSession.sparkContext.broadcast(train_quality(documents, labels))
 
     @F.arrow_udf("boolean")
     def kept(texts: pa.Array) -> pa.Array:
