@@ -3,7 +3,7 @@
 A word is a run of bytes other than ASCII white space (0x20, 0x09-0x0D).  A
 word's hash is a polynomial in its bytes modulo 2**64, taken from running sums
 over the whole buffer, so no Python code runs per word.  Texts are worked on
-in chunks of about a megabyte, which bounds memory by the longest text.
+in chunks of about a quarter of a megabyte, which bounds memory by the longest text.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from functools import cached_property, lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
