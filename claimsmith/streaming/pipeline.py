@@ -188,7 +188,7 @@ class Pipeline:
         """Winners whose key no earlier micro-batch stored.
 
         Stored keys are first narrowed to the batch's key range (pushed into the
-        Parquet scan as min/max row-group pruning), then to the batch's own keys;
+        Parquet scan as min/max pruning), then to the batch's own keys;
         adaptive execution picks the join from the measured sizes.
         """
         span = winners.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
