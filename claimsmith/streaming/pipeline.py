@@ -259,7 +259,8 @@ class Pipeline:
             if "lookup" not in state:
                 state["lookup"] = self._policy_lookup_now()
             fact = attach_policies(batch, state["lookup"], hot_policies=hot_keys(batch, "policy_id"))
-            self.wh.write_batch("fact_claims", batch_id, clustered(fact, FACT_CLUSTER))
+            # Few values: sorted files let readers skip as well, and the widest rows of the job stay where they are.
+            self.wh.write_batch("fact_claims", batch_id, clustered_within(fact, FACT_CLUSTER))
         return handle
 
     def customer_history(self) -> HistoryTable:
