@@ -24,7 +24,6 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -184,19 +183,17 @@ class Pipeline:
 
     # Layer 1: cleaned tables ---------------------------------------------
 
-    def _fresh_keys(self, winners: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-        """Winners whose key no earlier micro-batch stored.
+    def _fresh_keys(self, winners: DataFrame, batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+        """Winners of a micro-batch whose key no earlier one stored.
 
-        Stored keys are first narrowed to the batch's key range (pushed into the
-        Parquet scan as min/max pruning), then to the batch's own keys;
-        adaptive execution picks the join from the measured sizes.
+        Stored keys are first narrowed to the batch's key range, which is pushed into
+        the Parquet scan as min/max pruning.  The winners are already dealt by key, so
+        only the stored keys move for the join.
         """
-        span = winners.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
+        span = batch.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).first()
         if span["lo"] is None:
             return winners
-        in_range = stored.filter(F.col(key).between(span["lo"], span["hi"])).select(key)
-        already = in_range.join(winners.select(key), key, "left_semi")
-        return winners.join(already, key, "left_anti")
+        return winners.join(stored.filter(F.col(key).between(span["lo"], span["hi"])).select(key), key, "left_anti")
 
     def _clean_batch(self, feed: str):
         spec = FEEDS[feed]
@@ -206,17 +203,15 @@ class Pipeline:
         def handle(batch: DataFrame, batch_id: int) -> None:
             if feed == "customers" and self.wh.exists(ERASED):
                 batch = batch.join(self.wh.read(ERASED), spec.key, "left_anti")
-            winners = winning_rows(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                # Nothing is stored before the first micro-batch, so all its keys are new.
-                fresh = self._fresh_keys(winners, self.wh.read_before(table, batch_id, schema), spec.key) if batch_id else winners
-                rows = conform(fresh, feed)
-                obs = Observation(f"{table}_{batch_id}")
-                observed = clustered_within(rows, [spec.key]).observe(obs, *rule_counts(rows, rules(feed)))
-                self.wh.write_batch(table, batch_id, observed)
-                self._record_quality(feed, batch_id, obs.get)
-            finally:
-                winners.unpersist()
+            fresh = winning_rows(batch, feed)
+            # Nothing is stored before the first micro-batch, so all its keys are new.
+            if batch_id:
+                fresh = self._fresh_keys(fresh, batch, self.wh.read_before(table, batch_id, schema), spec.key)
+            rows = conform(fresh, feed)
+            obs = Observation(f"{table}_{batch_id}")
+            observed = clustered_within(rows, [spec.key]).observe(obs, *rule_counts(rows, rules(feed)))
+            self.wh.write_batch(table, batch_id, observed)
+            self._record_quality(feed, batch_id, obs.get)
 
         return handle
 

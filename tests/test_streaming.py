@@ -58,6 +58,26 @@ def test_first_load_matches_batch_and_rerun_adds_nothing(spark, stage, root):
     assert {r.metric: r.value for r in views} == {"Total Claims": 7.0, "Settled Claims": 2.0, "Settlement Rate %": 28.57}
 
 
+def test_claims_move_only_to_their_key_and_their_policy(spark, stage, root, monkeypatch):
+    plans, write = {}, Warehouse.write_batch
+
+    def noted(self, name, batch_id, df):
+        plans[name, batch_id] = df._jdf.queryExecution().optimizedPlan().toString()
+        write(self, name, batch_id, df)
+
+    monkeypatch.setattr(Warehouse, "write_batch", noted)
+    p = Pipeline(spark, _sources(stage), root)
+    for run in ("run-1", "run-2"):
+        _land_all(spark, stage, run)
+        p.run_cleaned()
+        p.run_gold_streams()
+    assert {("silver_claims", 0), ("silver_claims", 1), ("fact_claims", 0)} <= set(plans)
+    assert "InMemoryRelation" not in plans["silver_claims", 0] + plans["silver_claims", 1]
+    assert plans["silver_claims", 1].count("Join") == 1
+    assert "RepartitionByExpression" not in plans["fact_claims", 0]
+    assert p.counts(["silver_claims", "fact_claims"]) == {"silver_claims": 7, "fact_claims": 7}
+
+
 def test_first_arrival_wins_across_runs(spark, stage, root):
     claims = raw_feed(spark, "claims")
     _land(spark, stage, "claims", claims.filter("claim_id = 'CL1' AND claim_amount = '400'"), "run-1")
