@@ -47,7 +47,7 @@ def _total(blocks: DataFrame, size: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelledTexts:
-    """Stored rows (doc_id, text, lang, label, calibrates) and how many other rows than calibrating ones each class has."""
+    """Stored rows (doc_id, text, lang, label, calibrates, group) and how many other rows than calibrating ones each class has."""
 
     rows: DataFrame
     others: int
@@ -68,13 +68,30 @@ class LabelledTexts:
     def average(self, train: Callable[[pa.Array, np.ndarray], np.ndarray], size: int) -> np.ndarray:
         """The mean of ``train(texts, labels)`` over the groups of training rows."""
 
-        def fit(group: pa.Table) -> pa.Table:
-            group = group.sort_by([("doc_id", "ascending"), ("text", "ascending"), ("label", "ascending")])
-            return pa.table(_in_blocks(train(group["text"].combine_chunks(), group["label"].to_numpy())))
+        def fit(rows: list[pa.RecordBatch]) -> np.ndarray:
+            group = pa.Table.from_batches(rows).sort_by([("doc_id", "ascending"), ("text", "ascending"), ("label", "ascending")])
+            return np.append(train(group["text"].combine_chunks(), group["label"].to_numpy()), 1)
 
-        group = F.pmod(F.xxhash64(F.lit("group"), "doc_id"), F.lit(self.groups))
-        rows = self.rows.where("not calibrates").select("doc_id", "text", "label", group.alias("group"))
-        return _total(rows.groupBy("group").applyInArrow(fit, _BLOCKS), size) / self.groups
+        def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            # The rows of a group lie side by side in one file, so texts need not move again.
+            own, rows, current = np.zeros(size + 1), [], None
+            for batch in batches:
+                ids = batch["group"].to_numpy()
+                starts = [0, *(np.flatnonzero(np.diff(ids)) + 1), len(ids)]
+                for start, end in zip(starts[:-1], starts[1:], strict=True):
+                    if start == end:
+                        continue
+                    if rows and ids[start] != current:
+                        own += fit(rows)
+                        rows = []
+                    rows.append(batch.slice(start, end - start))
+                    current = ids[start]
+            if rows:
+                own += fit(rows)
+            yield pa.record_batch(_in_blocks(own))
+
+        learnt = _total(self.rows.where("not calibrates").select("doc_id", "text", "label", "group").mapInArrow(fit_all, _BLOCKS), size + 1)
+        return learnt[:-1] / learnt[-1]
 
     def judged(self, raw: Callable[[pa.Array], np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Raw scores of the calibrating rows to two places, with label, language and number of rows of each."""
@@ -96,12 +113,17 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> Itera
     named = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("double").alias("label")).distinct()
     language = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
     texts = documents.select("doc_id", "text", language.alias("lang")).where(F.length("text") > 0)
+    calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0
+    # Only ids and lengths move to find the number of groups; texts then move once, to their label and their group alike.
+    lengths = texts.where(~calibrates).select("doc_id", F.octet_length("text").alias("bytes"))
+    learnt = lengths.join(named, "doc_id").agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    groups = max(1, -(-learnt // GROUP_BYTES))
+    joined = texts.repartition(groups, "doc_id").join(named.repartition(groups, "doc_id"), "doc_id")
     scratch = Scratch(documents.sparkSession)
-    rows = scratch.store("labelled", texts.join(named, "doc_id").withColumn("calibrates", F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0))
+    rows = scratch.store("labelled", joined.withColumns({"calibrates": calibrates, "group": F.spark_partition_id()}))
     try:
-        size = rows.where("not calibrates").agg(
-            F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-        yield LabelledTexts(rows, size[0], size[1], -(-size[2] // GROUP_BYTES))
+        size = rows.where("not calibrates").agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
+        yield LabelledTexts(rows, size[0], size[1], groups)
     finally:
         scratch.drop("labelled")
 

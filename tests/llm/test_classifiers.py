@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from claimsmith.llm import labelled, personal_data, toxicity, url_filter
 
@@ -53,6 +54,20 @@ def test_every_labelled_text_is_learnt_from(spark, monkeypatch):
         assert known.groups > 1 and known.total(lambda column, marks: np.array([len(marks), marks.sum()]), 2).tolist() == [known.others + known.marked, known.marked]
 
 
+def test_groups_of_labelled_texts_are_whole_and_stay_in_place(spark, monkeypatch):
+    monkeypatch.setattr(labelled, "GROUP_BYTES", 2_000)
+    documents = spark.createDataFrame([(k, f"text {k} " * 10) for k in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(0, 200, 2)] + [(1, 1)], "doc_id long, toxic int")
+    with labelled.labelled_texts(documents, labels, "toxic") as known:
+        assert known.groups > 1 and known.rows.count() == 101
+        # Every group is in one file, and the mean is that of the groups' numbers.
+        files = known.rows.select("group", F.input_file_name().alias("file")).distinct().collect()
+        assert len(files) == len({r.group for r in files}) == len({r.file for r in files})
+        sizes = [r["count"] for r in known.rows.where("not calibrates").groupBy("group").count().collect()]
+        mean = known.average(lambda texts, marks: np.array([len(texts), marks.sum()], float), 2)
+        assert mean.tolist() == pytest.approx([sum(sizes) / len(sizes), known.marked / len(sizes)])
+
+
 def test_trees_judge_hosts_that_no_label_names(spark):
     dice = random.Random(9)
 
