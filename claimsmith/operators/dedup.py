@@ -1,9 +1,9 @@
 """Keep one row per key by arrival order.
 
 The winner is ``row_number() = 1`` over the key, ordered by the arrival
-columns.  Spark plans this filter as a partial ``WindowGroupLimit`` before the
-shuffle: each map task keeps only its own best row per key, so however many
-rows a hot key has, each task ships at most one of them.
+columns.  Rows are dealt by key before they are ranked.  Spark would otherwise
+also sort every input split whole, to drop the few repeats in it; with wide rows
+that takes gigabytes of a task's memory, or spills.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ def require(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    ranked = df.repartition(*keys).withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.filter(F.col("_rank") == 1).drop("_rank")
 
 

@@ -22,6 +22,15 @@ def test_first_and_last_arrival(spark):
     assert {(r.k, r.v) for r in last_arrival(df, "k").collect()} == {(1, "b"), (2, "z")}
 
 
+def test_arrival_order_sorts_rows_only_after_they_are_dealt_by_key(spark, scratch):
+    spark.range(100).selectExpr("id % 7 AS k", "id AS file_time", "'f' AS file_name", "id AS line_no").write.parquet(f"{scratch}/rows")
+    winners = first_arrival(spark.read.parquet(f"{scratch}/rows"), "k")
+    plan = winners._jdf.queryExecution().executedPlan().toString()
+    before, _, below = plan.partition("Exchange")
+    assert "Sort" in before and "Sort" not in below and "Exchange" not in below
+    assert {(r.k, r.line_no) for r in winners.collect()} == {(k, k) for k in range(7)}
+
+
 def test_salted_lookup_equals_plain_join(spark):
     left = spark.range(0, 2000).select(
         F.col("id").alias("row"), F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 11 == 0, F.lit(None))
