@@ -23,7 +23,8 @@ from tokenizers import Tokenizer
 
 from claimsmith.llm import words
 
-CHUNK_BYTES = 1 << 22
+#: Text tokenized at once.  Larger chunks share more words, but a worker then keeps hundreds of megabytes.
+CHUNK_BYTES = 1 << 20
 #: Longer segments, such as runs of a million blanks, are more than the merging library's splitter can go back over.
 LONG_SEGMENT = 100_000
 #: How byte-level BPE vocabularies of this family split a text before merging.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -46,3 +47,16 @@ def test_columns_with_clashing_names_come_back_unchanged(spark):
     rows = [(1, "a b c d e f", 10, "x", "p"), (2, "a b c d e f", 20, "y", "q"), (3, "other words here", 30, None, None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, _id long, _text_hash string, component string")
     assert sorted(tuple(r) for r in first_of_each_class(frame).collect()) == [rows[0], rows[2]]
+
+
+def test_memory_for_tokenizing_does_not_grow_with_the_batch():
+    tokenizer = segment_tokenizer(vocabulary_path())
+    column = pa.array([" ".join(f"word{k * j % 5000}" for j in range(500)) for k in range(1200)])
+    tracemalloc.start()
+    try:
+        texts = sum(1 for _ in tokenizer.ids(column))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert texts == len(column) and column.nbytes > 4 << 20
+    assert peak < 100 << 20
