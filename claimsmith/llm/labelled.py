@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsmith.llm.storage import Scratch
+from claimsmith.llm.storage import Scratch, small_batches
 
 #: Text of a group, in bytes; this bounds the memory of a task that trains.
 GROUP_BYTES = 8 << 20
@@ -120,10 +120,12 @@ def labelled_texts(documents: DataFrame, labels: DataFrame, label: str) -> Itera
     groups = max(1, -(-learnt // GROUP_BYTES))
     joined = texts.repartition(groups, "doc_id").join(named.repartition(groups, "doc_id"), "doc_id")
     scratch = Scratch(documents.sparkSession)
-    rows = scratch.store("labelled", joined.withColumns({"calibrates": calibrates, "group": F.spark_partition_id()}))
+    # The texts lie beside their shuffled copy on disk, so they are packed tighter than usual.
+    rows = scratch.store("labelled", joined.withColumns({"calibrates": calibrates, "group": F.spark_partition_id()}), compression="zstd")
     try:
         size = rows.where("not calibrates").agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-        yield LabelledTexts(rows, size[0], size[1], groups)
+        with small_batches(documents.sparkSession):
+            yield LabelledTexts(rows, size[0], size[1], groups)
     finally:
         scratch.drop("labelled")
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import zlib
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -102,3 +104,14 @@ def test_checksums_and_context_decide_on_added_spans(text, kinds):
 def test_context_raises_a_score():
     alone, named = (personal_data.find_spans(text)[0].score for text in ("see 10.0.0.1", "server 10.0.0.1"))
     assert named > alone
+
+
+def test_stored_labelled_texts_take_little_disk(spark):
+    dice = random.Random(5)
+    texts = [(k, " ".join(f"w{dice.randrange(400)}" for _ in range(500)), k % 2) for k in range(600)]
+    documents = spark.createDataFrame([(k, text) for k, text, _ in texts], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, good) for k, _, good in texts], "doc_id long, quality int")
+    with labelled.labelled_texts(documents, labels, "quality") as known:
+        assert known.rows.count() == len(texts)
+        taken = sum(Path(unquote(urlparse(file).path)).stat().st_size for file in known.rows.inputFiles())
+    assert taken < 0.5 * sum(len(text) for _, text, _ in texts)
