@@ -63,6 +63,20 @@ def test_parse_iso_timestamp(spark):
     assert got == [base, base + 9 * 3600, base + 9 * 3600, None, None]
 
 
+def test_date_parsers_match_a_value_once(spark):
+    texts = spark.createDataFrame([("2024-01-01",)], "v string")
+    for parse in (parse_iso_date, parse_iso_timestamp, parse_day_first_minute):
+        plan = texts.select(parse("v").alias("parsed"))._jdf.queryExecution().optimizedPlan().toString().lower()
+        assert plan.count("rlike") + plan.count("regexp") == 1
+
+
+def test_date_parsers_reject_impossible_fields(spark):
+    texts = ["2024-01-01 23:59:60", "2024-01-01 24:00:00", "2024-02-30 10:00:00", "2024-13-01", "2024-01-01\n"]
+    got = _one(spark, texts, lambda c: F.unix_timestamp(parse_iso_timestamp(c)))
+    assert got == [None, None, None, None, int(dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc).timestamp())]
+    assert _one(spark, ["31-04-2024 10:00", "01-12-2024 10:60"], parse_day_first_minute) == [None, None]
+
+
 def test_masks(spark):
     values = [None, "", "X", "Jo Li", "UNKNOWN", "éx"]
     assert _one(spark, values, mask_first_char) == [None, "***", "X***", "J***", "U***", "e***"]
