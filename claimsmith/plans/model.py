@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsmith.operators.layout import clustered_within
 from claimsmith.operators.lookup import hot_keys, hot_keys_of, lookup
 from claimsmith.plans.cleaning import silver_table
 from claimsmith.sources.feeds import read_feed
@@ -23,6 +24,22 @@ FACT_COLUMNS = (
 )
 
 
+def calendar_parts() -> dict[str, Column]:
+    """The fact's last columns, which follow from its loss date."""
+    d = F.col("claim_date")
+    return {"claim_year": F.year(d), "claim_month": F.month(d), "claim_quarter": F.quarter(d), "claim_dayofweek": F.dayofweek(d)}
+
+
+def fact_in_order(fact: DataFrame) -> DataFrame:
+    """The fact's rows as they are stored: those of a status and year side by side within each task.
+
+    They are sorted by loss date, which keeps years together, before the calendar parts widen them;
+    a sort holds a task's rows in memory, and equal neighbours store smaller.
+    """
+    parts = calendar_parts()
+    return clustered_within(fact.drop(*parts), ["claim_status", "claim_date"]).withColumns(parts)
+
+
 def claim_columns(claims: DataFrame) -> DataFrame:
     """The fact's claim-side columns, taken straight from cleaned claims.
 
@@ -30,17 +47,12 @@ def claim_columns(claims: DataFrame) -> DataFrame:
     on a unique lookup key), so a report that reads only these columns can skip
     the joins without changing a single row.
     """
-    d = F.col("claim_date_clean")
     return claims.select(
         "claim_id", "policy_id",
         F.col("claim_amount_clean").alias("claim_amount"),
         "claim_status",
-        d.alias("claim_date"),
-        F.year(d).alias("claim_year"),
-        F.month(d).alias("claim_month"),
-        F.quarter(d).alias("claim_quarter"),
-        F.dayofweek(d).alias("claim_dayofweek"),
-    )
+        F.col("claim_date_clean").alias("claim_date"),
+    ).withColumns(calendar_parts())
 
 
 def claims_only(spark: SparkSession, root: str) -> DataFrame:
@@ -79,15 +91,10 @@ def attach_policies(claims: DataFrame, policy_level: DataFrame, *, hot_policies:
         F.col("claim_date_clean").alias("claim_date"),
     )
     enriched = lookup(c, policy_level, "policy_id", hot=hot_policies, spread=["claim_id"])
-    d = F.col("claim_date")
     return enriched.select(
         "claim_id", "policy_id", "customer_id", "claim_amount", "claim_status", "claim_date",
         "premium_amount", "policy_status", "risk_category", "customer_name", "city", "customer_state",
-        F.year(d).alias("claim_year"),
-        F.month(d).alias("claim_month"),
-        F.quarter(d).alias("claim_quarter"),
-        F.dayofweek(d).alias("claim_dayofweek"),
-    )
+    ).withColumns(calendar_parts())
 
 
 def build_fact(

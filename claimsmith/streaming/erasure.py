@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimsmith.plans.model import fact_in_order
 from claimsmith.sources.feeds import FEEDS, read_feed
 from claimsmith.streaming.pipeline import ERASED, FeedSource, Pipeline, feed_sources
 from claimsmith.streaming.repair import REPAIRS
@@ -59,7 +60,8 @@ def erase(job: Pipeline, customers: DataFrame) -> DataFrame:
     job.customer_history().erase(keys)
     fact = job.fact()
     gone = fact.join(keys.withColumn("_gone", F.lit(True)), "customer_id", "left")
-    wh.rewrite("fact_claims", gone.withColumns({c: F.when(F.col("_gone").isNull(), F.col(c)) for c in PERSONAL}).select(*fact.columns))
+    blanked = gone.withColumns({c: F.when(F.col("_gone").isNull(), F.col(c)) for c in PERSONAL}).select(*fact.columns)
+    wh.rewrite("fact_claims", fact_in_order(blanked))
     wh.remove(REPAIRS)
     job.refresh_views(["gold_base_mv", "high_risk_customers_kpi_mv", "gold_customer_masked"])
     wh.remove(name)

@@ -34,7 +34,7 @@ from claimsmith.operators.quality import rule_counts
 from claimsmith.plans import kpis, masked
 from claimsmith.plans.cleaning import conform, rules, winning_rows
 from claimsmith.plans.history import CUSTOMER_TRACKED, changes
-from claimsmith.plans.model import attach_policies, policy_lookup
+from claimsmith.plans.model import attach_policies, fact_in_order, policy_lookup
 from claimsmith.sources.feeds import FEEDS
 from claimsmith.streaming.history import HistoryTable, LatestTable
 from claimsmith.streaming.repair import current_fact
@@ -56,7 +56,6 @@ WHOLE_NUMBER = "^-?[0-9]+$"
 DIMENSIONS = {"dim_customer": "customers", "dim_policy": "policies", "dim_vehicle": "vehicles"}
 #: Tables streamed from the cleaned ones, each with the feed it follows.
 GOLD_STREAMS = DIMENSIONS | {"fact_claims": "claims", "gold_customer_history_scd2": "customers"}
-FACT_CLUSTER = ["claim_status", "claim_year"]
 VIEWS = (
     "gold_base_mv", "kpi_claims_by_status_mv", "kpi_customers_by_state_mv", "kpi_policy_status_summary_mv",
     "kpi_premium_by_risk_category_mv", "high_claim_outliers_mv", "repeat_claims_mv", "policy_kpi_mv",
@@ -255,7 +254,7 @@ class Pipeline:
                 state["lookup"] = self._policy_lookup_now()
             fact = attach_policies(batch, state["lookup"], hot_policies=hot_keys(batch, "policy_id"))
             # Few values: sorted files let readers skip as well, and the widest rows of the job stay where they are.
-            self.wh.write_batch("fact_claims", batch_id, clustered_within(fact, FACT_CLUSTER))
+            self.wh.write_batch("fact_claims", batch_id, fact_in_order(fact))
         return handle
 
     def customer_history(self) -> HistoryTable:

@@ -34,6 +34,11 @@ def test_erased_customers_stay_erased(spark, root):
     assert job.fact().where(F.col("customer_id").isin(keys) & (F.col("customer_name").isNotNull() | F.col("city").isNotNull())).count() == 0
     assert job.fact().agg(F.sum("claim_amount")).first()[0] == amounts
 
+    stored = job.wh.read("fact_claims").select("claim_status", "claim_year", F.input_file_name().alias("file")).collect()
+    for file in {r.file for r in stored}:
+        order = [(r.claim_status, r.claim_year or 0) for r in stored if r.file == file]
+        assert order == sorted(order)
+
     again = {r.dataset: (r.rows_erased, r.rows_left) for r in erase(job, spark.createDataFrame([(k,) for k in keys], "customer_id long")).collect()}
     assert again == {name: (0, left) for name, (_, left) in first.items()}
 

@@ -7,7 +7,7 @@ from claimsmith.operators import layout
 from claimsmith.operators.dedup import first_arrival, last_arrival
 from claimsmith.operators.lookup import hot_keys, hot_keys_of, lookup
 from claimsmith.operators.scd2 import as_of, scd2
-from claimsmith.plans import kpis
+from claimsmith.plans import kpis, model
 
 
 def _ts(day):
@@ -114,3 +114,16 @@ def test_clustered_within_moves_no_rows(spark):
     parts = out.select(F.spark_partition_id().alias("part"), "status").collect()
     assert all([r.status for r in parts if r.part == k] == sorted(r.status for r in parts if r.part == k) for k in range(4))
     assert len(parts) == 1000
+
+
+def test_fact_is_sorted_before_its_calendar_parts(spark):
+    rows = [(i, "OPEN" if i % 3 else None, None if i % 7 == 0 else dt.date(2020 + i % 4, 1 + i % 12, 1)) for i in range(60)]
+    claims = spark.createDataFrame(rows, "claim_id int, claim_status string, claim_date date").coalesce(1)
+    fact = claims.withColumns(model.calendar_parts())
+    stored = model.fact_in_order(fact)
+    assert stored.columns == fact.columns
+    plan = stored._jdf.queryExecution().optimizedPlan().toString()
+    assert "claim_year" not in plan[plan.index("Sort"):]
+    got = stored.collect()
+    order = [(r.claim_status or "", r.claim_year or 0) for r in got]
+    assert order == sorted(order) and sorted(got, key=lambda r: r.claim_id) == fact.orderBy("claim_id").collect()
