@@ -37,7 +37,7 @@ from claimsmith.plans.history import CUSTOMER_TRACKED, changes
 from claimsmith.plans.model import attach_policies, fact_in_order, policy_lookup
 from claimsmith.sources.feeds import FEEDS
 from claimsmith.streaming.history import HistoryTable, LatestTable
-from claimsmith.streaming.repair import current_fact
+from claimsmith.streaming.repair import REPAIRS, current_fact
 from claimsmith.streaming.store import BATCH, Warehouse
 
 # Files per micro-batch.  By default a run takes everything that landed since the
@@ -304,11 +304,20 @@ class Pipeline:
     def fact(self) -> DataFrame:
         return current_fact(self.wh)
 
+    def _base_rows(self) -> DataFrame:
+        """The fact, clustered by status: each stored file's rows of a status lie side by side.
+
+        The fact's files already are in that order, so they are copied one after the other.  Sorting these wide
+        rows once more takes most of a task's memory, or spills.  Repaired rows are stored in no order and need it.
+        """
+        fact = self.fact()
+        return clustered_within(fact, ["claim_status"]) if self.wh.exists(REPAIRS) else fact
+
     def refresh_views(self, names: Iterable[str] = VIEWS) -> None:
         """Compute the named views anew from the stored fact and the customer dimension."""
         names = set(names)
         if names & {"gold_base_mv", *BASE_VIEWS}:
-            self.wh.replace("gold_base_mv", clustered_within(self.fact(), ["claim_status"]))
+            self.wh.replace("gold_base_mv", self._base_rows())
         views = {}
         for name in names - {"gold_base_mv"}:
             build, key = VIEW_PLANS[name]

@@ -78,6 +78,34 @@ def test_claims_move_only_to_their_key_and_their_policy(spark, stage, root, monk
     assert p.counts(["silver_claims", "fact_claims"]) == {"silver_claims": 7, "fact_claims": 7}
 
 
+def test_base_view_keeps_the_order_of_the_stored_fact(spark, stage, root, monkeypatch):
+    plans, replace = {}, Warehouse.replace
+
+    def noted(self, name, df, *options):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        replace(self, name, df, *options)
+
+    monkeypatch.setattr(Warehouse, "replace", noted)
+    _land_all(spark, stage, "run-1", lambda feed, df: df.filter("policy_id <> 'P1'") if feed == "policies" else df)
+    p = Pipeline(spark, _sources(stage), root)
+
+    def refreshed():
+        p.refresh_views(["gold_base_mv"])
+        rows = p.wh.read("gold_base_mv").withColumn("file", F.input_file_name()).collect()
+        files = {r.file: [o.claim_status for o in rows if o.file == r.file] for r in rows}
+        assert all(statuses == sorted(statuses) for statuses in files.values()) and len(rows) == 7
+
+    p.run_cleaned()
+    p.run_gold_streams(["fact_claims"])
+    refreshed()
+    assert "Sort" not in plans["gold_base_mv"]
+    _land(spark, stage, "policies", raw_feed(spark, "policies").filter("policy_id = 'P1'"), "run-2")
+    p.run_cleaned(["policies"])
+    assert repair_fact(p.wh, p.wh.read("silver_policies"), p.wh.read("silver_customers")) == 2
+    refreshed()
+    assert "Sort" in plans["gold_base_mv"]
+
+
 def test_first_arrival_wins_across_runs(spark, stage, root):
     claims = raw_feed(spark, "claims")
     _land(spark, stage, "claims", claims.filter("claim_id = 'CL1' AND claim_amount = '400'"), "run-1")
